@@ -1,9 +1,12 @@
-"""IPv4 address parsing as column expressions.
+"""IPv4 address and CIDR parsing as column expressions.
 
 An address is valid when, after stripping U+0000-U+0020 from both ends, it is
 four dot-separated groups of one to three decimal digits, each at most 255
 (leading zeros allowed).  Its number is a*2^24 + b*2^16 + c*2^8 + d, a BIGINT,
 so addresses at or above 2^31 keep their sign.
+
+Everything here is a built-in Spark expression with ``try_cast``, so it stays
+inside whole-stage code generation and never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.text import strip_ctl
 
 DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+CIDR = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)/([0-9]+)$"
 
 
 def _col(col: Column | str) -> Column:
@@ -22,11 +26,7 @@ def _col(col: Column | str) -> Column:
 
 def _octets(stripped: Column) -> list[Column]:
     parts = F.split(stripped, r"\.")
-    return [F.get(parts, i).cast("int") for i in range(4)]
-
-
-def _shape_ok(stripped: Column) -> Column:
-    return stripped.rlike(DOTTED_QUAD)
+    return [F.get(parts, i).try_cast("int") for i in range(4)]
 
 
 def _range_ok(octets: list[Column]) -> Column:
@@ -36,29 +36,44 @@ def _range_ok(octets: list[Column]) -> Column:
     return ok
 
 
+def _pack(octets: list[Column]) -> Column:
+    return (
+        F.shiftleft(octets[0].cast("bigint"), 24)
+        + F.shiftleft(octets[1].cast("bigint"), 16)
+        + F.shiftleft(octets[2].cast("bigint"), 8)
+        + octets[3].cast("bigint")
+    )
+
+
 def ipv4_number(col: Column | str) -> Column:
     """BIGINT number of a valid address, NULL for anything else."""
     s = strip_ctl(_col(col))
     o = _octets(s)
-    number = (
-        o[0].cast("bigint") * F.lit(16777216)
-        + o[1].cast("bigint") * F.lit(65536)
-        + o[2].cast("bigint") * F.lit(256)
-        + o[3].cast("bigint")
-    )
-    return F.when(_shape_ok(s) & _range_ok(o), number)
+    return F.when(s.rlike(DOTTED_QUAD) & _range_ok(o), _pack(o))
 
 
 def ipv4_canonical(col: Column | str) -> Column:
     """Dotted form without leading zeros of a valid address, else NULL."""
     s = strip_ctl(_col(col))
     o = _octets(s)
-    return F.when(_shape_ok(s) & _range_ok(o), F.concat_ws(".", *[x.cast("string") for x in o]))
+    return F.when(
+        s.rlike(DOTTED_QUAD) & _range_ok(o),
+        F.concat_ws(".", *[x.cast("string") for x in o]),
+    )
+
+
+def number_to_ipv4(col: Column | str) -> Column:
+    """Dotted text of a BIGINT address number in [0, 2^32)."""
+    n = _col(col)
+    return F.concat_ws(
+        ".",
+        *[(F.shiftright(n, s) % 256).cast("string") for s in (24, 16, 8, 0)],
+    )
 
 
 def ipv4_kind(col: Column | str) -> Column:
     """First matching class of an address text: null, blank, ipv6, malformed,
-    out_of_range or ok."""
+    out_of_range or valid."""
     c = _col(col)
     s = strip_ctl(c)
     o = _octets(s)
@@ -66,9 +81,9 @@ def ipv4_kind(col: Column | str) -> Column:
         F.when(c.isNull(), "null")
         .when(s == "", "blank")
         .when(s.contains(":"), "ipv6")
-        .when(~_shape_ok(s), "malformed")
+        .when(~s.rlike(DOTTED_QUAD), "malformed")
         .when(~_range_ok(o), "out_of_range")
-        .otherwise("ok")
+        .otherwise("valid")
     )
 
 
@@ -77,3 +92,23 @@ def buyer_address(col: Column | str) -> Column:
     stripped text; NULL stays NULL."""
     s = strip_ctl(_col(col))
     return F.coalesce(ipv4_canonical(s), s)
+
+
+def cidr_parts(col: Column | str) -> tuple[Column, Column, Column]:
+    """``(well_formed, lo, hi)`` of a CIDR text ``a.b.c.d/len``.
+
+    ``lo`` is the number of the written address (not masked) and ``hi`` is
+    ``lo + 2^(32-len)``, exclusive, in 64-bit arithmetic so a /0 block is 2^32
+    wide.  Both are NULL unless the text is four parts in 0-255 and a length
+    in 0-32.
+    """
+    c = _col(col)
+    groups = [F.regexp_extract(c, CIDR, i).try_cast("int") for i in range(1, 6)]
+    octets, length = groups[:4], groups[4]
+    ok = c.rlike(CIDR) & _range_ok(octets) & (length <= 32)
+    ok = F.coalesce(ok, F.lit(False))
+    lo = F.when(ok, _pack(octets))
+    # 2^(32-len) is exact in a DOUBLE for every length in 0-32.
+    width = F.pow(F.lit(2.0), F.lit(32) - length).cast("bigint")
+    hi = F.when(ok, lo + width)
+    return ok, lo, hi

@@ -2,7 +2,11 @@
 
 Summing doubles gives a result that depends on row order, so totals differ
 between runs and partitionings.  Prices carry at most two decimals, so each is
-rounded to a DECIMAL with that scale, summed exactly, and cast back to DOUBLE.
+turned into a whole number of cents (BIGINT), summed exactly in 64-bit integer
+arithmetic (the fast path of Spark's aggregate), and divided back.  IEEE
+division is correctly rounded, so the result equals the nearest double of the
+exact decimal total.  Under ANSI mode an overflowing total fails the job rather
+than wrapping.
 """
 
 from __future__ import annotations
@@ -10,17 +14,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 16 integer digits per price; a SUM widens this by ten more digits.
-PRICE_DECIMAL = "decimal(18,2)"
+
+def _col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col
 
 
 def to_cents(col: Column | str, scale: int = 2) -> Column:
-    """A price as an exact DECIMAL with ``scale`` decimals (half-up rounding)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(f"decimal({16 + scale},{scale})")
+    """A price as a whole number of 10^-scale units (half-up rounding)."""
+    return F.round(_col(col) * F.lit(10**scale)).cast("bigint")
+
+
+def from_cents(col: Column | str, scale: int = 2) -> Column:
+    """DOUBLE of a whole number of 10^-scale units."""
+    return _col(col).cast("double") / F.lit(float(10**scale))
 
 
 def exact_sum(col: Column | str, scale: int = 2) -> Column:
     """Order-independent SUM of a price column, returned as DOUBLE; NULL when
     every input is NULL."""
-    return F.sum(to_cents(col, scale)).cast("double")
+    return from_cents(F.sum(to_cents(col, scale)), scale)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +14,15 @@ DEFAULT_BROADCAST_ROW_LIMIT = 5_000_000
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a fresh local folder
-    is created and registered, so later calls agree on it.
+    Stream checkpoints, landing areas and exports go below it, so they survive
+    the loss of any executor.  A session that names no such folder is refused:
+    a machine-local default would not be visible to the other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="basketflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
