@@ -71,3 +71,15 @@ def dateval_date(col: Column | str) -> Column:
             F.lit(0).cast("decimal(8,6)"),
         ).cast("date"),
     )
+
+
+def hour_start(col: Column | str) -> Column:
+    """A TIMESTAMP_NTZ truncated to its whole hour, zone-free.
+
+    ``date_trunc`` goes through the session time zone and returns a zoned
+    timestamp; rebuilding from the wall-clock parts keeps the value plain.
+    """
+    t = F.col(col) if isinstance(col, str) else col
+    return F.make_timestamp_ntz(
+        F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0).cast("decimal(8,6)")
+    )

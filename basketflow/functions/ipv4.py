@@ -73,7 +73,7 @@ def number_to_ipv4(col: Column | str) -> Column:
 
 def ipv4_kind(col: Column | str) -> Column:
     """First matching class of an address text: null, blank, ipv6, malformed,
-    out_of_range or valid."""
+    out_of_range or ok."""
     c = _col(col)
     s = strip_ctl(c)
     o = _octets(s)
@@ -83,7 +83,7 @@ def ipv4_kind(col: Column | str) -> Column:
         .when(s.contains(":"), "ipv6")
         .when(~s.rlike(DOTTED_QUAD), "malformed")
         .when(~_range_ok(o), "out_of_range")
-        .otherwise("valid")
+        .otherwise("ok")
     )
 
 

@@ -7,10 +7,12 @@ tables and hand them to the plan functions, which hold the logic.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import geo
-from basketflow.plans import reports
+from basketflow.plans import breakdowns, reports
 from basketflow.sources import tables
 
 
@@ -87,3 +89,63 @@ def ip_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo_dimension(spark, data_dir).with_country(tables.purchases(spark, data_dir))
+
+
+def _purchases_only(report):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(tables.purchases(spark, data_dir))
+
+    job.__doc__ = report.__doc__
+    job.__name__ = report.__name__
+    return job
+
+
+def _with_geo(report):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(tables.purchases(spark, data_dir), geo_dimension(spark, data_dir))
+
+    job.__doc__ = report.__doc__
+    job.__name__ = report.__name__
+    return job
+
+
+daily_counts = _purchases_only(breakdowns.daily_counts)
+daily_category_counts = _purchases_only(breakdowns.daily_category_counts)
+daily_top_categories = _purchases_only(breakdowns.daily_top_categories)
+buyer_activity = _purchases_only(breakdowns.buyer_activity)
+category_product_counts = _purchases_only(breakdowns.category_product_counts)
+product_category_spread = _purchases_only(breakdowns.product_category_spread)
+hourly_purchase_counts = _purchases_only(breakdowns.hourly_purchase_counts)
+price_stats_by_category = _purchases_only(breakdowns.price_stats_by_category)
+price_histogram = _purchases_only(breakdowns.price_histogram)
+duplicate_purchase_rows = _purchases_only(breakdowns.duplicate_purchase_rows)
+category_text_variants = _purchases_only(breakdowns.category_text_variants)
+address_normalization = _purchases_only(breakdowns.address_normalization)
+purchase_field_validation = _purchases_only(breakdowns.purchase_field_validation)
+
+daily_country_spend = _with_geo(breakdowns.daily_country_spend)
+top_categories_per_country = _with_geo(breakdowns.top_categories_per_country)
+top_countries_per_category = _with_geo(breakdowns.top_countries_per_category)
+top_ips_per_country = _with_geo(breakdowns.top_ips_per_country)
+country_spend_share = _with_geo(breakdowns.country_spend_share)
+continent_spend = _with_geo(breakdowns.continent_spend)
+repeat_buyers_per_country = _with_geo(breakdowns.repeat_buyers_per_country)
+distinct_buyers_per_country = _with_geo(breakdowns.distinct_buyers_per_country)
+unmatched_address_report = _with_geo(breakdowns.unmatched_address_report)
+
+
+def proxy_traffic_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breakdowns.proxy_traffic_share(
+        tables.purchases(spark, data_dir), tables.blocks(spark, data_dir)
+    )
+
+
+def top_categories_for_days(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = date(2018, 8, 1),
+    last_day: date = date(2018, 8, 7),
+) -> DataFrame:
+    """The category report over a range of landing days (default: the first
+    week of August 2018, the span of the purchase table)."""
+    return breakdowns.top_categories_for_days(tables.purchases(spark, data_dir), first_day, last_day)

@@ -21,6 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.ipv4 import cidr_parts, ipv4_number
+
+__all__ = [
+    "NO_MATCH", "geo_ranges", "flagged_ranges", "geo_block_validation", "geo_locations",
+    "bucketed_ranges", "join_ranges", "ip_range_join", "attach_location", "with_country",
+    "geo_ranges_merged", "geo_coverage_by_country", "ipv4_number",
+]
 from basketflow.session import bounded_broadcast
 
 # Country label of a purchase whose address has no usable location.
@@ -39,10 +45,15 @@ LOCATION_BROADCAST_ROWS = 1_000_000
 BLOCK_ID_COLUMNS = ["network", "geoname", "registered_country_geoname_id"]
 
 
-def _classified_blocks(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+def _classified_blocks(
+    blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS, require_id: bool = True
+) -> DataFrame:
     """Distinct block rows with ``lo``, ``hi``, resolved ``geoname_id`` and the
     first rejection ``reason`` that applies (NULL for a kept block).
 
+    With ``require_id=False`` blocks without any id are kept too and take part
+    in the overlap test (used where only the block flags matter).
+
     Overlap is found with a sort-based sweep rather than a self-join: in ``lo``
     order a block overlaps another exactly when the largest ``hi`` before it
     exceeds its ``lo``, or the next block starts before its ``hi``.  The sweep
@@ -60,7 +71,8 @@ def _classified_blocks(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS
         hi.alias("hi"),
         resolved.alias("geoname_id"),
     )
-    candidates = rows.where(F.col("_well_formed") & F.col("geoname_id").isNotNull()).withColumn(
+    usable = F.col("_well_formed") & (F.col("geoname_id").isNotNull() | F.lit(not require_id))
+    candidates = rows.where(usable).withColumn(
         "_bucket", F.shiftright("lo", bucket_bits)
     )
 
@@ -97,7 +109,7 @@ def _classified_blocks(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS
         *blocks.columns, "lo", "hi", "geoname_id", F.when(overlaps, "overlap").alias("reason")
     )
 
-    rejected_early = rows.where(~F.col("_well_formed") | F.col("geoname_id").isNull()).select(
+    rejected_early = rows.where(~usable).select(
         *blocks.columns,
         "lo",
         "hi",
@@ -117,6 +129,19 @@ def geo_ranges(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> Dat
     )
 
 
+def flagged_ranges(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """Every well-formed, non-overlapping distinct block, with or without an
+    id, as ``(lo, hi, geoname, is_anonymous_proxy, is_satellite_provider)``."""
+    return (
+        _classified_blocks(blocks, bucket_bits, require_id=False)
+        .where(F.col("reason").isNull())
+        .select(
+            "lo", "hi", F.col("geoname_id").alias("geoname"),
+            "is_anonymous_proxy", "is_satellite_provider",
+        )
+    )
+
+
 def geo_block_validation(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
     """Distinct block rows that preparation rejects, with the reason:
     ``malformed``, ``no_id`` or ``overlap`` (the first that applies)."""
@@ -127,31 +152,33 @@ def geo_block_validation(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BI
     )
 
 
-def geo_locations(locations: DataFrame) -> DataFrame:
-    """Location id to country name, ``''`` for a continent-only location.
+def geo_locations(locations: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Location id to country name, ``''`` for a continent-only location, plus
+    any ``extra`` location columns.
 
     A repeated id would make the join count purchases twice, so the job fails
     (``raise_error`` inside the plan) when one occurs.
     """
     named = locations.where(F.col("geoname").isNotNull()).groupBy("geoname").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("country_name").alias("_name")
+        F.count(F.lit(1)).alias("_n"),
+        F.first("country_name").alias("_name"),
+        *[F.first(c).alias(c) for c in extra],
     )
     checked = F.when(
         F.col("_n") > 1,
         F.raise_error(F.concat(F.lit("location id occurs more than once: "), F.col("geoname").cast("string"))),
     ).otherwise(F.coalesce(F.col("_name"), F.lit("")))
-    return named.select("geoname", checked.cast("string").alias("country_name"))
+    return named.select("geoname", checked.cast("string").alias("country_name"), *extra)
 
 
 def bucketed_ranges(ranges: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
-    """Each range repeated once for every address bucket it touches."""
+    """Each range (with all its columns) repeated once for every address
+    bucket it touches."""
     return ranges.select(
         F.explode(
             F.sequence(F.shiftright("lo", bucket_bits), F.shiftright(F.col("hi") - 1, bucket_bits))
         ).alias("_rbucket"),
-        "lo",
-        "hi",
-        "geoname",
+        *ranges.columns,
     )
 
 
@@ -171,13 +198,15 @@ def join_ranges(
     """Left range join: add ``<prefix>geoname`` (NULL on a miss) of the range
     with ``lo <= number < hi`` to every row of ``facts``.
 
+    Any other columns of ``ranges`` are carried along with the same prefix.
     Rows keep their multiplicity because ranges are disjoint and an address
     lies in exactly one bucket.
     """
     side, broadcast = _range_lookup_side(ranges, bucket_bits)
+    payload = [c for c in ranges.columns if c not in ("lo", "hi")]
     side = side.select(
         F.col("_rbucket"), F.col("lo").alias("_rlo"), F.col("hi").alias("_rhi"),
-        F.col("geoname").alias(f"{prefix}geoname"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in payload],
     )
     if broadcast:
         side = F.broadcast(side)
@@ -211,13 +240,18 @@ def ip_range_join(
 
 
 def attach_location(
-    facts: DataFrame, locations: DataFrame, id_col: str = "geoname", out: str = "country"
+    facts: DataFrame,
+    locations: DataFrame,
+    id_col: str = "geoname",
+    out: str = "country",
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add column ``out``: the location's country name for ``id_col``, or
-    ``'empty'`` when the id is NULL or unknown."""
+    ``'empty'`` when the id is NULL or unknown.  Further location columns
+    named in ``extra`` are added as they are (NULL when unknown)."""
     side = bounded_broadcast(
         locations.select(
-            F.col("geoname").alias("_lgeo"), F.col("country_name").alias("_lname")
+            F.col("geoname").alias("_lgeo"), F.col("country_name").alias("_lname"), *extra
         ),
         LOCATION_BROADCAST_ROWS,
     )

@@ -54,3 +54,15 @@ def top_k_per_group(
     by ``keys`` ascending; the rank column is not returned."""
     w = Window.partitionBy(*group).orderBy(*_order(measure, keys))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+
+def rank_within(
+    df: DataFrame,
+    group: Sequence[str],
+    measure: str,
+    keys: Sequence[str],
+    k: int,
+) -> DataFrame:
+    """Like :func:`top_k_per_group`, keeping the 1-based ``rank`` (INT)."""
+    w = Window.partitionBy(*group).orderBy(*_order(measure, keys))
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -21,13 +21,31 @@ from basketflow.operators.ranking import count_by, spend_by, top_k, top_k_per_gr
 class GeoDimension:
     """The prepared block ranges and location names, built once per job."""
 
+    LOCATION_EXTRA = ("continent_name", "is_in_european_union")
+
     def __init__(self, blocks: DataFrame, locations: DataFrame, bucket_bits: int = geo.DEFAULT_BUCKET_BITS):
+        self.blocks = blocks
         self.ranges = geo.geo_ranges(blocks, bucket_bits)
-        self.locations = geo.geo_locations(locations)
+        self.locations = geo.geo_locations(locations, self.LOCATION_EXTRA)
         self.bucket_bits = bucket_bits
 
     def with_country(self, df: DataFrame, ip_col: str = "ip", out: str = "country") -> DataFrame:
-        return geo.with_country(df, self.ranges, self.locations, ip_col, out, self.bucket_bits)
+        return geo.with_country(
+            df, self.ranges, self.locations.select("geoname", "country_name"), ip_col, out,
+            self.bucket_bits,
+        )
+
+    def locate(self, df: DataFrame, ip_col: str = "ip") -> DataFrame:
+        """``df`` with ``ip_number``, the matched range id ``range_geoname``,
+        ``country`` ('empty' on any miss) and the location's
+        ``continent_name`` and ``is_in_european_union``."""
+        with_number = df.withColumn("ip_number", geo.ipv4_number(ip_col))
+        joined = geo.join_ranges(
+            with_number, F.col("ip_number"), self.ranges, self.bucket_bits, prefix="range_"
+        )
+        return geo.attach_location(
+            joined, self.locations, "range_geoname", "country", self.LOCATION_EXTRA
+        )
 
 
 def top_categories(purchases: DataFrame, k: int = 10) -> DataFrame:
