@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +16,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, landing areas and exports go below it, so they survive
-    the loss of any executor.  A session that names no such folder is refused:
-    a machine-local default would not be visible to the other executors.
+    the loss of any executor.  A cluster session that names no such folder is
+    refused, since a machine-local default would not be visible to the other
+    executors.  A single-machine session (``local`` master, as in tests) that
+    names none gets a fresh folder of its own, registered in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="basketflow-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -66,3 +66,62 @@ def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "country_locations").select(*LOCATION_SCHEMA.names)
+
+
+EVENT_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("seq", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist);
+    a metadata listing on the cluster's file system, no data is read."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """Number of data files directly inside ``path`` (hidden and marker
+    files such as ``_SUCCESS`` or ``.crc`` excluded)."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return 0
+    return sum(
+        1
+        for s in fs.listStatus(p)
+        if s.isFile() and not s.getPath().getName().startswith(("_", "."))
+    )
+
+
+def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+    """The ``event_lines`` table as a stream of ``(seq, received_at, line)``.
+
+    A table stored as a folder of files is streamed file by file; a table
+    stored as one file is streamed from its folder with a file-name filter.
+    ``max_files_per_trigger`` bounds the input of each micro-batch.
+    """
+    path = f"{data_dir.rstrip('/')}/event_lines.parquet"
+    reader = spark.readStream.schema(EVENT_LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_file(spark, path):
+        return reader.option("pathGlobFilter", "event_lines.parquet").parquet(data_dir)
+    return reader.parquet(path)
