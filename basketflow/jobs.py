@@ -11,8 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.operators import geo
+from basketflow.operators import geo, lines
 from basketflow.plans import breakdowns, reports
+from basketflow.session import work_dir
 from basketflow.sources import tables
 
 
@@ -149,3 +150,42 @@ def top_categories_for_days(
     """The category report over a range of landing days (default: the first
     week of August 2018, the span of the purchase table)."""
     return breakdowns.top_categories_for_days(tables.purchases(spark, data_dir), first_day, last_day)
+
+
+# Raw line jobs (batch).
+
+
+def date_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each non-blank raw line with its event year, month, day and dateval."""
+    tagged = lines.tag_event_day(tables.event_lines(spark, data_dir))
+    return tagged.select("seq", "line", "year", "month", "day", "dateval")
+
+
+def parse_lines(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Typed purchases of the raw lines.
+
+    The rejected lines (raw text and reason) are written to ``quarantine``, by
+    default a new folder below the session's checkpoint root; the typed rows
+    are returned.
+    """
+    accepted, rejected = lines.parse_lines(tables.event_lines(spark, data_dir))
+    target = quarantine or work_dir(spark, "parse-rejects")
+    rejected.write.mode("overwrite").parquet(target)
+    return accepted
+
+
+def parse_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed purchases; evaluating the frame fails on any unparseable line."""
+    return lines.parse_lines_strict(tables.event_lines(spark, data_dir))
+
+
+def line_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.line_field_quality(tables.event_lines(spark, data_dir))
+
+
+def dedup_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.dedup_redelivered(tables.event_lines(spark, data_dir))
+
+
+def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lines.late_line_report(tables.event_lines(spark, data_dir))
