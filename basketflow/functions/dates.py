@@ -9,51 +9,72 @@ rolling over, and no session time zone is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_FIRST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
 MONTH_FIRST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
 
 
-def _group(text: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(text, pattern, i)
+def _timestamp(text: Column, pattern: str, year_i: int, month_i: int, day_i: int) -> Column:
+    # A text matching the pattern splits into year, two date parts, hour,
+    # minute, second and an optional fraction.
+    parts = F.when(text.rlike(pattern), F.split(text, r"[-: .]"))
+    return _timestamp_of_parts(parts, year_i, month_i, day_i)
 
 
-def _timestamp(text: Column, pattern: str, year_g: int, month_g: int, day_g: int) -> Column:
-    g = {i: _group(text, pattern, i) for i in (1, 2, 3, 4, 5, 6, 8)}
+def _timestamp_of_parts(parts: Column, year_i: int, month_i: int, day_i: int) -> Column:
+    def part(i: int) -> Column:
+        return F.get(parts, i)
+
     # Fractions beyond microseconds are truncated, as Spark's parser does.
-    frac = F.rpad(F.substring(g[8], 1, 6), 6, "0")
-    seconds = F.concat(g[6], F.lit("."), frac).cast("decimal(8,6)")
+    frac = F.rpad(F.substring(F.coalesce(part(6), F.lit("")), 1, 6), 6, "0")
+    seconds = F.concat(part(5), F.lit("."), frac).cast("decimal(8,6)")
     ts = F.try_make_timestamp_ntz(
-        g[year_g].cast("int"),
-        g[month_g].cast("int"),
-        g[day_g].cast("int"),
-        g[4].cast("int"),
-        g[5].cast("int"),
+        part(year_i).cast("int"),
+        part(month_i).cast("int"),
+        part(day_i).cast("int"),
+        part(3).cast("int"),
+        part(4).cast("int"),
         seconds,
     )
     # make_timestamp turns second 60 into the next minute; that is no real time.
-    return F.when(text.rlike(pattern) & (g[6].cast("int") < 60), ts)
+    return F.when(part(5).cast("int") < 60, ts)
 
 
 def day_first_timestamp(col: Column | str) -> Column:
     """TIMESTAMP_NTZ of a ``yyyy-dd-MM HH:mm:ss[.f]`` text, NULL when it names no
     real time."""
     c = F.col(col) if isinstance(col, str) else col
-    return _timestamp(c, DAY_FIRST, 1, 3, 2)
+    return _timestamp(c, DAY_FIRST, 0, 2, 1)
 
 
 def month_first_timestamp(col: Column | str) -> Column:
     """TIMESTAMP_NTZ of a ``yyyy-MM-dd HH:mm:ss[.f]`` text, NULL when invalid."""
     c = F.col(col) if isinstance(col, str) else col
-    return _timestamp(c, MONTH_FIRST, 1, 2, 3)
+    return _timestamp(c, MONTH_FIRST, 0, 1, 2)
+
+
+def with_day_first_time(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` with column ``out``, the TIMESTAMP_NTZ of the day-first text in
+    column ``text``.
+
+    The text is split once into a staged array column; since that column is
+    read several times, the optimizer keeps it as its own projection instead
+    of repeating the split for every date part.
+    """
+    staged = df.withColumn(
+        "_time_parts", F.when(F.col(text).rlike(DAY_FIRST), F.split(text, r"[-: .]"))
+    )
+    return staged.withColumn(out, _timestamp_of_parts(F.col("_time_parts"), 0, 2, 1)).drop(
+        "_time_parts"
+    )
 
 
 def dateval_text(ts: Column | str) -> Column:
     """Unpadded ``year-month-day`` partition text of a timestamp, e.g. 2018-8-3."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.concat_ws("-", F.year(t), F.month(t), F.dayofmonth(t))
+    return F.when(t.isNotNull(), F.concat_ws("-", F.year(t), F.month(t), F.dayofmonth(t)))
 
 
 def dateval_date(col: Column | str) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.dates import dateval_text, day_first_timestamp
+from basketflow.functions.dates import dateval_text, day_first_timestamp, with_day_first_time
 from basketflow.functions.text import strip_ctl
 
 # A decimal number as written in the price field: '12.5', '.75', '3'.
@@ -27,92 +27,96 @@ def _fields(line: Column) -> Column:
     return F.split(strip_ctl(line), ",", -1)
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def is_blank(line: Column | str = "line") -> Column:
     """True when nothing is left after stripping U+0000-U+0020 at both ends."""
-    c = F.col(line) if isinstance(line, str) else line
-    return strip_ctl(c) == ""
+    return strip_ctl(_col(line)) == ""
 
 
 def event_time(line: Column | str = "line") -> Column:
     """TIMESTAMP_NTZ of the day-first date in field 3 (stripped), NULL when the
     line has fewer than three fields or the text is no real time."""
-    c = F.col(line) if isinstance(line, str) else line
-    return day_first_timestamp(strip_ctl(F.get(_fields(c), 2)))
+    return day_first_timestamp(strip_ctl(F.get(_fields(_col(line)), 2)))
+
+
+def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``lines`` with the staged parts every later step reads: ``_blank``,
+    the comma fields ``_fields``, their number ``_nfields`` and the event time
+    ``_event_ts``.
+
+    Each part is its own column, so the strip, split and date parsing run
+    once per line rather than once for every expression that uses them.
+    """
+    staged = lines.withColumn("_stripped", strip_ctl(F.col(line)))
+    staged = staged.withColumns(
+        {
+            "_blank": F.col("_stripped") == "",
+            "_fields": F.split("_stripped", ",", -1),
+        }
+    ).drop("_stripped")
+    staged = staged.withColumns(
+        {"_nfields": F.size("_fields"), "_date_text": strip_ctl(F.get("_fields", 2))}
+    )
+    return with_day_first_time(staged, "_date_text", "_event_ts").drop("_date_text")
+
+
+STAGED = ["_blank", "_fields", "_nfields", "_event_ts"]
 
 
 def tag_event_day(lines: DataFrame, line: str = "line") -> DataFrame:
     """Drop blank lines and add ``year``, ``month``, ``day`` and ``dateval`` of
-    the event date (all NULL for a line that cannot be dated).  The line
-    itself is never altered."""
-    ts = event_time(line)
-    tagged = lines.where(~is_blank(line)).withColumn("_event_ts", ts)
-    return tagged.withColumns(
+    the event date (all NULL for a line that cannot be dated), and the ingest
+    rejection ``reason`` ('short' for fewer than three fields, 'bad_date', or
+    NULL for a landable line).  The line itself is never altered."""
+    staged = split_lines(lines, line).where(~F.col("_blank"))
+    return staged.withColumns(
         {
             "year": F.year("_event_ts"),
             "month": F.month("_event_ts"),
             "day": F.dayofmonth("_event_ts"),
             "dateval": dateval_text("_event_ts"),
+            "reason": F.when(F.col("_nfields") < 3, "short").when(
+                F.col("_event_ts").isNull(), "bad_date"
+            ),
         }
-    ).drop("_event_ts")
-
-
-def ingest_reject_reason(line: Column | str = "line") -> Column:
-    """Why a non-blank line cannot be landed by day: 'short' (fewer than three
-    fields) or 'bad_date'; NULL for a landable line."""
-    c = F.col(line) if isinstance(line, str) else line
-    return (
-        F.when(F.size(_fields(c)) < 3, "short")
-        .when(event_time(c).isNull(), "bad_date")
-    )
+    ).drop(*STAGED)
 
 
 def _empty_to_null(field: Column) -> Column:
     return F.when(field != "", field)
 
 
-def parse_reject_reason(line: Column | str = "line") -> Column:
-    """Why a non-blank line cannot be typed: 'short' or 'long' (not exactly
-    five fields) or 'bad_date'; NULL for a parseable line."""
-    c = F.col(line) if isinstance(line, str) else line
-    n = F.size(_fields(c))
-    return (
-        F.when(n < FIELD_COUNT, "short")
-        .when(n > FIELD_COUNT, "long")
-        .when(event_time(c).isNull(), "bad_date")
-    )
+PARSED_COLUMNS = ["seq", "product", "price", "pdate", "category", "ip", "dateval"]
 
 
-def typed_fields(line: Column | str = "line") -> dict[str, Column]:
-    """The purchase columns of a parseable line.
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank lines with ``reason`` (NULL when parseable: exactly five
+    fields and a real day-first date; else 'short', 'long' or 'bad_date') and
+    the typed purchase fields.
 
     product, category and ip are the field texts as they are (NULL when
     empty); price is the field read as a decimal number, NULL when empty or
     not a number; pdate the event time; dateval its unpadded day.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    f = _fields(c)
-    price_text = F.get(f, 1)
-    ts = event_time(c)
-    return {
-        "product": _empty_to_null(F.get(f, 0)),
-        "price": F.when(price_text.rlike(PRICE_TEXT), price_text.try_cast("double")),
-        "pdate": ts,
-        "category": _empty_to_null(F.get(f, 3)),
-        "ip": _empty_to_null(F.get(f, 4)),
-        "dateval": dateval_text(ts),
-    }
-
-
-PARSED_COLUMNS = ["seq", "product", "price", "pdate", "category", "ip", "dateval"]
-
-
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Non-blank lines with ``reason`` (NULL when parseable) and the typed
-    fields; one pass that both outputs of :func:`parse_lines` read."""
-    rows = lines.where(~is_blank("line"))
-    return rows.select("*", parse_reject_reason("line").alias("reason"), *[
-        v.alias(k) for k, v in typed_fields("line").items()
-    ])
+    staged = split_lines(lines).where(~F.col("_blank"))
+    n = F.col("_nfields")
+    price_text = F.get("_fields", 1)
+    return staged.withColumns(
+        {
+            "reason": F.when(n < FIELD_COUNT, "short")
+            .when(n > FIELD_COUNT, "long")
+            .when(F.col("_event_ts").isNull(), "bad_date"),
+            "product": _empty_to_null(F.get("_fields", 0)),
+            "price": F.when(price_text.rlike(PRICE_TEXT), price_text.try_cast("double")),
+            "pdate": F.col("_event_ts"),
+            "category": _empty_to_null(F.get("_fields", 3)),
+            "ip": _empty_to_null(F.get("_fields", 4)),
+            "dateval": dateval_text("_event_ts"),
+        }
+    ).drop(*STAGED)
 
 
 def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,37 +148,30 @@ def parse_lines_strict(lines: DataFrame) -> DataFrame:
             F.col("reason"),
         )
     )
-    checked = classified.withColumn(
-        "_check", F.when(F.col("reason").isNotNull(), failed)
-    )
+    checked = classified.withColumn("_check", F.when(F.col("reason").isNotNull(), failed))
     return checked.where(F.col("_check").isNull()).select(*PARSED_COLUMNS)
 
 
-def line_defect(line: Column | str = "line") -> Column:
-    """The first defect of a raw line: blank, short, long, bad_date,
-    bad_price, empty_field, or ok."""
-    c = F.col(line) if isinstance(line, str) else line
-    f = _fields(c)
-    n = F.size(f)
-    price_text = F.get(f, 1)
+def line_field_quality(lines: DataFrame) -> DataFrame:
+    """Rows per defect class ``(kind, rows)``; the kind of a line is its first
+    defect: blank, short, long, bad_date, bad_price, empty_field, or ok."""
+    staged = split_lines(lines)
+    n = F.col("_nfields")
+    price_text = F.get("_fields", 1)
 
     def empty(i: int) -> Column:
-        return strip_ctl(F.get(f, i)) == ""
+        return strip_ctl(F.get("_fields", i)) == ""
 
-    return (
-        F.when(is_blank(c), "blank")
+    kind = (
+        F.when(F.col("_blank"), "blank")
         .when(n < FIELD_COUNT, "short")
         .when(n > FIELD_COUNT, "long")
-        .when(event_time(c).isNull(), "bad_date")
+        .when(F.col("_event_ts").isNull(), "bad_date")
         .when(~price_text.rlike(PRICE_TEXT), "bad_price")
         .when(empty(0) | empty(3) | empty(4), "empty_field")
         .otherwise("ok")
     )
-
-
-def line_field_quality(lines: DataFrame) -> DataFrame:
-    """Rows per defect class: ``(kind, rows)``."""
-    return lines.groupBy(line_defect("line").alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
+    return staged.groupBy(kind.alias("kind")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def dedup_redelivered(lines: DataFrame) -> DataFrame:
@@ -195,15 +192,18 @@ def late_line_report(lines: DataFrame) -> DataFrame:
     within each block finishes the scan.  Blocks are ranges of ``seq``, so no
     task ever holds more than one block of lines.
     """
-    tagged = tag_event_day(lines.select("seq", "received_at", "line"))
-    accepted = tagged.where(F.col("year").isNotNull()).select(
+    staged = split_lines(lines.select("seq", "received_at", "line"))
+    ts = F.col("_event_ts")
+    accepted = staged.where(
+        ~F.col("_blank") & (F.col("_nfields") >= 3) & ts.isNotNull()
+    ).select(
         "seq",
         "received_at",
-        "year",
-        "month",
-        "day",
-        F.make_date("year", "month", "day").alias("_event_day"),
-        event_time("line").alias("_event_ts"),
+        F.year(ts).alias("year"),
+        F.month(ts).alias("month"),
+        F.dayofmonth(ts).alias("day"),
+        F.to_date(ts).alias("_event_day"),
+        ts.alias("_event_ts"),
     )
     return late_flags(accepted).groupBy("year", "month", "day").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -40,8 +40,7 @@ def _trigger(writer, available_now: bool, processing_time: str | None):
 def tagged_lines(stream: DataFrame) -> DataFrame:
     """Non-blank lines with their event ``year``, ``month``, ``day`` (NULL when
     undatable) and the ingest rejection ``reason``."""
-    tagged = L.tag_event_day(stream)
-    return tagged.withColumn("reason", L.ingest_reject_reason("line"))
+    return L.tag_event_day(stream)
 
 
 def start_landing(

@@ -3,6 +3,7 @@
 import pytest
 
 from basketflow import jobs
+from basketflow.operators.line_reference_sql import BY_JOB
 from basketflow.plans.reference_sql import BY_REPORT
 import compare
 
@@ -17,3 +18,18 @@ def test_report_matches_sql(spark, sf001, con, name):
     expected = con.execute(BY_REPORT[name]).df()
     got = getattr(jobs, name)(spark, sf001).toPandas()
     assert compare.diff(got, expected) == []
+
+
+@pytest.mark.parametrize("name", sorted(BY_JOB))
+def test_line_job_matches_sql(spark, sf001, con, name):
+    expected = con.execute(BY_JOB[name]).df()
+    got = getattr(jobs, name)(spark, sf001).toPandas()
+    assert compare.diff(got, expected) == []
+
+
+@pytest.mark.parametrize("name", ["with_country", "top_countries", "geo_ranges", "proxy_traffic_share"])
+def test_geo_reports_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    expected = compare.duck(odd).execute(BY_REPORT[name]).df()
+    got = getattr(jobs, name)(spark, odd).toPandas()
+    assert compare.diff(got, expected) == []
