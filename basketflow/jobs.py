@@ -15,6 +15,19 @@ from basketflow.operators import geo, lines
 from basketflow.plans import breakdowns, reports
 from basketflow.session import work_dir
 from basketflow.sources import tables
+from basketflow.streaming.runs import (
+    stream_approx_distinct_buyers,
+    stream_category_counts,
+    stream_country_spend,
+    stream_daily_counts,
+    stream_dedup_ingest,
+    stream_hourly_counts,
+    stream_ingest,
+    stream_rejects,
+    stream_top_categories,
+    stream_windowed_counts_watermarked,
+    stream_with_country,
+)
 
 
 def geo_dimension(spark: SparkSession, data_dir: str) -> reports.GeoDimension:
@@ -189,3 +202,4 @@ def dedup_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.late_line_report(tables.event_lines(spark, data_dir))
+

@@ -18,8 +18,9 @@ overwrite, which is idempotent when a batch is replayed after a failure.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -151,13 +152,23 @@ def start_windowed_counts(
     appended to the Parquet table at ``result_path``.
     """
     parsed, _ = L.parse_lines(stream)
+    # Watermarks work on TIMESTAMP; the zone-free wall-clock time is carried
+    # as the instant with the same UTC reading, so windows stay aligned to
+    # wall-clock hours whatever the session time zone is.
+    epoch = F.lit(datetime(1970, 1, 1)).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col("pdate"))
+    timed = parsed.withColumn("_event_time", F.timestamp_micros(micros))
+
+    def wall_clock(instant: Column) -> Column:
+        return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
     counts = (
-        parsed.withWatermark("pdate", watermark)
-        .groupBy(F.window("pdate", window).alias("w"), "category")
+        timed.withWatermark("_event_time", watermark)
+        .groupBy(F.window("_event_time", window).alias("w"), "category")
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            wall_clock(F.col("w.start")).alias("window_start"),
+            wall_clock(F.col("w.end")).alias("window_end"),
             "category",
             "cnt",
         )
