@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow.operators import geo, lines
-from basketflow.plans import breakdowns, reports
+from basketflow.plans import breakdowns, reports, runner
 from basketflow.session import work_dir
 from basketflow.sources import tables
 from basketflow.streaming.runs import (
@@ -203,3 +203,29 @@ def dedup_redelivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.late_line_report(tables.event_lines(spark, data_dir))
 
+
+
+# Report runner and SQL.
+
+
+def run_reports(spark: SparkSession, data_dir: str, report: str | None = None,
+                output_root: str | None = None) -> DataFrame:
+    """Run and store the three reports (or the one named)."""
+    names = runner.check_report_name(report)
+    target = output_root or work_dir(spark, "reports")
+    return runner.run_reports(
+        spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir), target,
+        names[0] if len(names) == 1 else None,
+    )
+
+
+def sql_getcountry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct address text with getcountry(ip), through SQL."""
+    runner.register_purchase_sql(spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir))
+    return spark.sql("SELECT ip, getcountry(ip) AS country FROM (SELECT DISTINCT ip FROM product_purchase)")
+
+
+def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three reports as SQL over the declared purchase table."""
+    runner.register_purchase_sql(spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir))
+    return runner.sql_report_frames(spark)

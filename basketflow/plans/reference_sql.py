@@ -257,6 +257,30 @@ SELECT country,
 FROM wc WHERE ip IS NOT NULL GROUP BY country
 """
 
+RUN_REPORTS = _WITH_COUNTRY_CTE + r""",
+countries AS (
+  SELECT country, sum(cents) / 100.0 AS value FROM wc GROUP BY country
+  ORDER BY value DESC NULLS LAST, country ASC LIMIT 10),
+categories AS (
+  SELECT category, count(*) AS value FROM wc GROUP BY category
+  ORDER BY value DESC, category ASC NULLS FIRST LIMIT 10),
+products AS (
+  SELECT category, product, value FROM (
+    SELECT category, product, count(*) AS value,
+      row_number() OVER (PARTITION BY category ORDER BY count(*) DESC, product ASC NULLS FIRST) AS rk
+    FROM wc GROUP BY category, product) WHERE rk <= 10)
+SELECT 'most_spending_countries' AS report, NULL::VARCHAR AS category, NULL::VARCHAR AS product,
+       country, CAST(value AS DOUBLE) AS value FROM countries
+UNION ALL
+SELECT 'most_frequent_categories', category, NULL, NULL, CAST(value AS DOUBLE) FROM categories
+UNION ALL
+SELECT 'most_frequent_products', category, product, NULL, CAST(value AS DOUBLE) FROM products
+"""
+
+SQL_GETCOUNTRY = _WITH_COUNTRY_CTE + r"""
+SELECT DISTINCT ip, country FROM wc
+"""
+
 # Report name to its reference SQL.
 BY_REPORT = {
     "top_categories": TOP_CATEGORIES,
@@ -285,4 +309,7 @@ BY_REPORT = {
     "buyer_activity": BUYER_ACTIVITY,
     "repeat_buyers_per_country": REPEAT_BUYERS_PER_COUNTRY,
     "distinct_buyers_per_country": DISTINCT_BUYERS_PER_COUNTRY,
+    "run_reports": RUN_REPORTS,
+    "sql_reports": RUN_REPORTS,
+    "sql_getcountry": SQL_GETCOUNTRY,
 }

@@ -33,3 +33,14 @@ def test_geo_reports_on_odd_rows(spark, data_root, name):
     expected = compare.duck(odd).execute(BY_REPORT[name]).df()
     got = getattr(jobs, name)(spark, odd).toPandas()
     assert compare.diff(got, expected) == []
+
+
+def test_unknown_report_name_is_rejected(spark, sf001):
+    with pytest.raises(ValueError):
+        jobs.run_reports(spark, sf001, report="most_returned_items")
+
+
+def test_single_report_runs_alone(spark, sf001):
+    got = jobs.run_reports(spark, sf001, report="most_frequent_categories")
+    assert {r.report for r in got.select("report").distinct().collect()} == {"most_frequent_categories"}
+    assert got.count() == 10
