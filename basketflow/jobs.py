@@ -10,8 +10,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketflow.operators import geo, lines
+from basketflow.functions.ipv4 import ipv4_canonical
+from basketflow.functions.text import strip_ctl
+from basketflow.operators import geo, lines, sketches
 from basketflow.plans import breakdowns, reports, runner
 from basketflow.session import work_dir
 from basketflow.sources import tables
@@ -229,3 +232,45 @@ def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports as SQL over the declared purchase table."""
     runner.register_purchase_sql(spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir))
     return runner.sql_report_frames(spark)
+
+
+# Approximate summaries.
+
+
+def approx_distinct_buyers_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct canonical buyer addresses per country."""
+    named = geo_dimension(spark, data_dir).with_country(tables.purchases(spark, data_dir).select("ip"))
+    addr = F.coalesce(ipv4_canonical("ip"), strip_ctl("ip"))
+    return sketches.distinct_estimate(
+        named.where(F.col("ip").isNotNull()), ["country"], addr, "buyers_estimate"
+    )
+
+
+def approx_daily_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct products per landing day."""
+    p = tables.purchases(spark, data_dir).select("dateval", "product")
+    return sketches.distinct_estimate(p, ["dateval"], F.col("product"), "products_estimate")
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, phi: float = 0.01,
+                        eps: float = 0.001) -> DataFrame:
+    """Products bought in at least ``phi`` of all purchases."""
+    hits = sketches.heavy_hitters(F.col("product"), tables.purchases(spark, data_dir), phi, eps)
+    return hits.withColumnRenamed("item", "product")
+
+
+def approx_top_ips(spark: SparkSession, data_dir: str, phi: float = 0.01,
+                   eps: float = 0.001) -> DataFrame:
+    """Stripped buyer addresses making at least ``phi`` of all purchases."""
+    hits = sketches.heavy_hitters(
+        strip_ctl("ip"), tables.purchases(spark, data_dir), phi, eps, "purchases_estimate"
+    )
+    return hits.withColumnRenamed("item", "ip")
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10th, 50th and 90th price percentiles per category."""
+    return sketches.approx_quantiles(
+        tables.purchases(spark, data_dir).select("category", "price"),
+        ["category"], "price", {"p10": 0.1, "p50": 0.5, "p90": 0.9},
+    )
