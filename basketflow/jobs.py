@@ -7,6 +7,7 @@ tables and hand them to the plan functions, which hold the logic.
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,8 @@ from basketflow.functions.text import strip_ctl
 from basketflow.operators import geo, lines, sketches
 from basketflow.plans import breakdowns, reports, runner
 from basketflow.session import work_dir
-from basketflow.sources import tables
+from basketflow.sinks import files as sinks
+from basketflow.sources import landing, tables
 from basketflow.streaming.runs import (
     stream_approx_distinct_buyers,
     stream_category_counts,
@@ -274,3 +276,52 @@ def approx_price_quantiles_by_category(spark: SparkSession, data_dir: str) -> Da
         tables.purchases(spark, data_dir).select("category", "price"),
         ["category"], "price", {"p10": 0.1, "p50": 0.5, "p90": 0.9},
     )
+
+
+# CSV landing area, catalog table and exports.
+
+log = logging.getLogger("basketflow")
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the purchases as unquoted event CSV and read them back with the
+    fixed schema; the number of rows that could not be written is logged."""
+    target = path or work_dir(spark, "event-csv")
+    skipped = sinks.write_event_csv(tables.purchases(spark, data_dir), target)
+    log.warning("event CSV: %d rows hold a comma or line break and were not written", skipped)
+    return landing.read_event_csv(spark, target)
+
+
+def csv_glob_scan(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows of ``root/<y>/<m>/<d>/`` with their day from the folder."""
+    return landing.scan_landing(spark, root)
+
+
+def external_table(spark: SparkSession, root: str, table: str = "product_purchase") -> DataFrame:
+    """Declare ``table`` over the landing area if absent, register its day
+    folders as partitions, and return all its rows."""
+    landing.declare_purchase_table(spark, table, root)
+    landing.add_day_partitions(spark, table, root)
+    return spark.table(table)
+
+
+def add_partitions(spark: SparkSession, root: str, table: str = "product_purchase") -> DataFrame:
+    """Register the missing day partitions of ``table``; every registered
+    partition with its row count."""
+    landing.declare_purchase_table(spark, table, root)
+    landing.add_day_partitions(spark, table, root)
+    parts = spark.sql(f"SHOW PARTITIONS {table}").select(
+        F.regexp_extract("partition", "^dateval=(.*)$", 1).alias("dateval")
+    )
+    counts = spark.table(table).groupBy("dateval").agg(F.count(F.lit(1)).alias("rows"))
+    return parts.join(counts, "dateval", "left").select(
+        "dateval", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
+
+
+def export_directory(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Replace the export folder with the top-countries report and return it
+    read back."""
+    target = path or work_dir(spark, "export")
+    sinks.export_delimited(top_countries(spark, data_dir), target)
+    return landing.read_delimited(spark, target, landing.DELIMITED_REPORT_SCHEMA)

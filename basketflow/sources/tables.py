@@ -125,3 +125,39 @@ def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     if is_file(spark, path):
         return reader.option("pathGlobFilter", "event_lines.parquet").parquet(data_dir)
     return reader.parquet(path)
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move ``src`` to ``dst`` on the cluster's file system, creating the
+    parent of ``dst``; fails when ``dst`` exists."""
+    s, fs = _hadoop_path(spark, src)
+    d, _ = _hadoop_path(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"cannot move {src} to {dst}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
+def day_dirs(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
+    """The ``(year, month, day)`` names of every ``root/<y>/<m>/<d>`` folder
+    holding at least one data file; a metadata listing, no data is read."""
+    p, fs = _hadoop_path(spark, f"{root.rstrip('/')}/*/*/*")
+    found = fs.globStatus(p) or []
+    out = []
+    for st in found:
+        if not st.isDirectory():
+            continue
+        path = st.getPath()
+        names = (path.getParent().getParent().getName(), path.getParent().getName(), path.getName())
+        if any(n.startswith(("_", ".")) for n in names):
+            continue
+        if count_data_files(spark, path.toString()) > 0:
+            out.append(names)
+    return sorted(out)
