@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from basketflow.functions.ipv4 import ipv4_canonical
 from basketflow.functions.text import strip_ctl
 from basketflow.operators import geo, lines, sketches
-from basketflow.plans import breakdowns, reports, runner
-from basketflow.session import work_dir
+from basketflow.plans import breakdowns, maintenance, reports, runner
+from basketflow.session import checkpoint_root, work_dir
 from basketflow.sinks import files as sinks
 from basketflow.sources import landing, tables
 from basketflow.streaming.runs import (
@@ -325,3 +325,60 @@ def export_directory(spark: SparkSession, data_dir: str, path: str | None = None
     target = path or work_dir(spark, "export")
     sinks.export_delimited(top_countries(spark, data_dir), target)
     return landing.read_delimited(spark, target, landing.DELIMITED_REPORT_SCHEMA)
+
+
+# Landing maintenance and streaming installments.
+
+
+def rebuild_day_partition(spark: SparkSession, data_dir: str, root: str, day: date,
+                          table: str = "landed_lines") -> DataFrame:
+    """Replace event ``day`` of the landing area at ``root`` from the raw
+    lines; the whole landed table read back from its root."""
+    maintenance.declare_landing(spark, table, root)
+    maintenance.rebuild_day(spark, tables.event_lines(spark, data_dir), table, day)
+    return spark.read.parquet(root).select("line", "year", "month", "day")
+
+
+def compact_day_files(spark: SparkSession, root: str, target_rows: int = 1_000_000,
+                      table: str = "landed_lines") -> DataFrame:
+    """Rewrite every day of the landing area at ``root`` into fewer files;
+    per day the rows after the job and the file counts before and after."""
+    maintenance.declare_landing(spark, table, root)
+    # One row per day, saved to the checkpoint folder before the files change.
+    checkpoint_root(spark)
+    before = maintenance.day_file_stats(spark.read.parquet(root)).select(
+        *maintenance.DAY, F.col("files").alias("files_before")
+    ).checkpoint(eager=True)
+    maintenance.compact_days(spark, table, target_rows)
+    spark.catalog.refreshTable(table)
+    after = maintenance.day_file_stats(spark.read.parquet(root))
+    return after.join(before, maintenance.DAY, "full").select(
+        *maintenance.DAY,
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("files_before", F.lit(0)).cast("bigint").alias("files_before"),
+        F.coalesce("files", F.lit(0)).cast("bigint").alias("files_after"),
+    )
+
+
+def ingest_installment(spark: SparkSession, source_dir: str, landing_root: str,
+                       quarantine: str, max_records_per_file: int | None = None,
+                       max_files_per_trigger: int | None = None) -> None:
+    """Run the ingest stream over what ``source_dir`` holds now, continuing
+    from the checkpoints of earlier runs into the same folders."""
+    from basketflow.streaming.runs import land
+
+    land(spark, tables.line_stream(spark, source_dir, max_files_per_trigger), landing_root,
+         quarantine, max_records_per_file=max_records_per_file)
+
+
+def landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The landed table of an ingest stream, read through its commit log."""
+    return spark.read.parquet(landing_root)
+
+
+def file_rolling_report(spark: SparkSession, landing_root: str, max_rows: int) -> DataFrame:
+    """Per landed day: rows, data files, and whether every file keeps the cap."""
+    stats = maintenance.day_file_stats(landed_lines(spark, landing_root))
+    return stats.select(
+        *maintenance.DAY, "rows", "files", (F.col("max_rows") <= max_rows).alias("within_cap")
+    )
