@@ -382,3 +382,44 @@ def file_rolling_report(spark: SparkSession, landing_root: str, max_rows: int) -
     return stats.select(
         *maintenance.DAY, "rows", "files", (F.col("max_rows") <= max_rows).alias("within_cap")
     )
+
+
+def ingest_and_report(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The whole flow: land the line stream by day, read the landing root
+    once the stream has caught up, type the landed lines and run, print and
+    store the three reports over them."""
+    from basketflow.streaming.runs import land
+
+    base = output_root or work_dir(spark, "flow")
+    landing_root, _ = land(spark, tables.line_stream(spark, data_dir), f"{base}/landed",
+                           f"{base}/rejects")
+    landed = landed_lines(spark, landing_root).select("seq", "received_at", "line")
+    purchases, _ = lines.parse_lines(landed)
+    return runner.run_reports(spark, purchases, geo_dimension(spark, data_dir), f"{base}/reports")
+
+
+# Geolocation tables loaded from delimited files.
+
+GEO_TABLES = {
+    "country_blocks_ipv4": tables.BLOCK_SCHEMA,
+    "country_locations": tables.LOCATION_SCHEMA,
+}
+
+
+def load_geo_tables(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Create the two geolocation tables (managed, with their declared
+    schemas) if absent and append the headerless delimited files named in
+    ``files`` (table name to path); rows per table after the load."""
+    counts = []
+    for name, schema in GEO_TABLES.items():
+        cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet")
+        if name in files:
+            loaded = landing.read_delimited(spark, files[name], schema)
+            loaded.write.insertInto(name)
+        counts.append(
+            spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("table_name"), "rows"
+            )
+        )
+    return counts[0].unionByName(counts[1])
