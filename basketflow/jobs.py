@@ -20,6 +20,7 @@ from basketflow.plans import breakdowns, maintenance, reports, runner
 from basketflow.session import checkpoint_root, work_dir
 from basketflow.sinks import files as sinks
 from basketflow.sources import landing, tables
+from basketflow.sources.tables import remove_own, rename
 from basketflow.streaming.runs import (
     stream_approx_distinct_buyers,
     stream_category_counts,
@@ -423,3 +424,24 @@ def load_geo_tables(spark: SparkSession, files: dict[str, str]) -> DataFrame:
             )
         )
     return counts[0].unionByName(counts[1])
+
+
+def parse_lines_strict(spark: SparkSession, data_dir: str, output: str | None = None,
+                       raw_lines: DataFrame | None = None) -> DataFrame:
+    """Type the raw lines (``raw_lines``, by default the whole table) and
+    store them at ``output``; the job fails, naming a delivery number, on any
+    non-blank line that cannot be parsed, and then leaves nothing behind.
+
+    The rows are written to a staging folder of this run and moved to
+    ``output`` only when the whole write has succeeded.
+    """
+    source = raw_lines if raw_lines is not None else tables.event_lines(spark, data_dir)
+    target = output or work_dir(spark, "typed-lines")
+    staging = work_dir(spark, "typed-lines-staging")
+    try:
+        lines.parse_lines_strict(source).write.parquet(staging)
+    except Exception:
+        remove_own(spark, staging)
+        raise
+    rename(spark, staging, target)
+    return spark.read.parquet(target)
