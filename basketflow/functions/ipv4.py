@@ -11,7 +11,7 @@ inside whole-stage code generation and never raises under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.text import strip_ctl
@@ -112,3 +112,42 @@ def cidr_parts(col: Column | str) -> tuple[Column, Column, Column]:
     width = F.pow(F.lit(2.0), F.lit(32) - length).cast("bigint")
     hi = F.when(ok, lo + width)
     return ok, lo, hi
+
+
+def _parts_number(parts: Column) -> tuple[Column, Column]:
+    """``(in_range, number)`` of a four-element array of octet texts."""
+    octets = [F.get(parts, i).try_cast("int") for i in range(4)]
+    return _range_ok(octets), _pack(octets)
+
+
+def with_ipv4_number(df: DataFrame, ip: str, out: str) -> DataFrame:
+    """``df`` with column ``out``: the number of the valid address in column
+    ``ip`` (as :func:`ipv4_number`), NULL for anything else.
+
+    The stripped text and its octets are staged as their own columns, so the
+    strip and split run once per row; the optimizer keeps a projection that
+    is read several times instead of repeating it.
+    """
+    staged = df.withColumn("_ip_text", strip_ctl(F.col(ip)))
+    staged = staged.withColumn(
+        "_ip_parts", F.when(F.col("_ip_text").rlike(DOTTED_QUAD), F.split("_ip_text", r"\."))
+    )
+    ok, number = _parts_number(F.col("_ip_parts"))
+    return staged.withColumn(out, F.when(ok, number)).drop("_ip_text", "_ip_parts")
+
+
+def with_cidr_range(df: DataFrame, network: str) -> DataFrame:
+    """``df`` with ``_well_formed``, ``lo`` and ``hi`` of the CIDR text in
+    column ``network`` (as :func:`cidr_parts`), its parts split once."""
+    staged = df.withColumn(
+        "_net_parts", F.when(F.col(network).rlike(CIDR), F.split(network, r"[./]"))
+    )
+    parts = F.col("_net_parts")
+    octets = [F.get(parts, i).try_cast("int") for i in range(4)]
+    length = F.get(parts, 4).try_cast("int")
+    ok = F.coalesce(_range_ok(octets) & (length <= 32), F.lit(False))
+    staged = staged.withColumn("_well_formed", ok)
+    width = F.pow(F.lit(2.0), F.lit(32) - length).cast("bigint")
+    lo = F.when(F.col("_well_formed"), _pack(octets))
+    staged = staged.withColumn("lo", lo)
+    return staged.withColumn("hi", F.col("lo") + width).drop("_net_parts")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.ipv4 import cidr_parts, ipv4_number
+from basketflow.functions.ipv4 import ipv4_number, with_cidr_range, with_ipv4_number
 
 __all__ = [
     "NO_MATCH", "geo_ranges", "flagged_ranges", "geo_block_validation", "geo_locations",
@@ -61,15 +61,8 @@ def _classified_blocks(
     one-row-per-bucket summary carries the neighbouring buckets' values across
     bucket edges.
     """
-    rows = blocks.distinct()
-    ok, lo, hi = cidr_parts("network")
-    resolved = F.coalesce("geoname", "registered_country_geoname_id")
-    rows = rows.select(
-        "*",
-        ok.alias("_well_formed"),
-        lo.alias("lo"),
-        hi.alias("hi"),
-        resolved.alias("geoname_id"),
+    rows = with_cidr_range(blocks.distinct(), "network").withColumn(
+        "geoname_id", F.coalesce("geoname", "registered_country_geoname_id")
     )
     usable = F.col("_well_formed") & (F.col("geoname_id").isNotNull() | F.lit(not require_id))
     candidates = rows.where(usable).withColumn(
@@ -233,7 +226,7 @@ def ip_range_join(
 ) -> DataFrame:
     """``(ip, ip_number, geoname)`` for every purchase: the parsed address and
     the id of the range holding it."""
-    facts = purchases.select("ip", ipv4_number("ip").alias("ip_number"))
+    facts = with_ipv4_number(purchases.select("ip"), "ip", "ip_number")
     return join_ranges(facts, F.col("ip_number"), ranges, bucket_bits).select(
         "ip", "ip_number", "geoname"
     )
@@ -276,7 +269,8 @@ def with_country(
     side streams through without a shuffle.
     """
     cols = purchases.columns
-    joined = join_ranges(purchases, ipv4_number(ip_col), ranges, bucket_bits, prefix="_blk_")
+    numbered = with_ipv4_number(purchases, ip_col, "_blk_number")
+    joined = join_ranges(numbered, F.col("_blk_number"), ranges, bucket_bits, prefix="_blk_")
     named = attach_location(joined, locations, "_blk_geoname", out)
     return named.select(*cols, out)
 

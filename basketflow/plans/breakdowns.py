@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.dates import dateval_date, hour_start
-from basketflow.functions.ipv4 import buyer_address, ipv4_canonical, ipv4_kind, ipv4_number
+from basketflow.functions.ipv4 import (
+    buyer_address,
+    ipv4_canonical,
+    ipv4_kind,
+    ipv4_number,
+    with_ipv4_number,
+)
 from basketflow.functions.money import from_cents, to_cents
 from basketflow.functions.text import fold_spaces_lower, strip_ctl
 from basketflow.operators import geo
@@ -135,8 +141,8 @@ def proxy_traffic_share(purchases: DataFrame, blocks: DataFrame) -> DataFrame:
     Every well-formed block counts here, with or without a location id.
     """
     ranges = geo.flagged_ranges(blocks)
-    facts = purchases.select("ip", "price")
-    joined = geo.join_ranges(facts, ipv4_number("ip"), ranges, prefix="b_")
+    facts = with_ipv4_number(purchases.select("ip", "price"), "ip", "_number")
+    joined = geo.join_ranges(facts, F.col("_number"), ranges, prefix="b_")
     flag = (
         F.when(F.col("b_is_anonymous_proxy") == 1, "proxy")
         .when(F.col("b_is_satellite_provider") == 1, "satellite")

@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketflow.functions.ipv4 import with_ipv4_number
 from basketflow.functions.money import from_cents, to_cents
 from basketflow.functions.text import strip_ctl
 from basketflow.operators import geo
+from basketflow.session import checkpoint_root
 from basketflow.operators.ranking import count_by, spend_by, top_k, top_k_per_group
 
 
@@ -24,9 +26,14 @@ class GeoDimension:
     LOCATION_EXTRA = ("continent_name", "is_in_european_union")
 
     def __init__(self, blocks: DataFrame, locations: DataFrame, bucket_bits: int = geo.DEFAULT_BUCKET_BITS):
+        # Both prepared tables are small and bounded; they are computed once
+        # and saved to the shared checkpoint folder, so the size checks before
+        # broadcasting and every join read the saved rows instead of
+        # repeating the preparation.
+        checkpoint_root(blocks.sparkSession)
         self.blocks = blocks
-        self.ranges = geo.geo_ranges(blocks, bucket_bits)
-        self.locations = geo.geo_locations(locations, self.LOCATION_EXTRA)
+        self.ranges = geo.geo_ranges(blocks, bucket_bits).checkpoint(eager=True)
+        self.locations = geo.geo_locations(locations, self.LOCATION_EXTRA).checkpoint(eager=True)
         self.bucket_bits = bucket_bits
 
     def with_country(self, df: DataFrame, ip_col: str = "ip", out: str = "country") -> DataFrame:
@@ -39,7 +46,7 @@ class GeoDimension:
         """``df`` with ``ip_number``, the matched range id ``range_geoname``,
         ``country`` ('empty' on any miss) and the location's
         ``continent_name`` and ``is_in_european_union``."""
-        with_number = df.withColumn("ip_number", geo.ipv4_number(ip_col))
+        with_number = with_ipv4_number(df, ip_col, "ip_number")
         joined = geo.join_ranges(
             with_number, F.col("ip_number"), self.ranges, self.bucket_bits, prefix="range_"
         )
