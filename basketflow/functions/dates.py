@@ -59,16 +59,18 @@ def with_day_first_time(df: DataFrame, text: str, out: str) -> DataFrame:
     """``df`` with column ``out``, the TIMESTAMP_NTZ of the day-first text in
     column ``text``.
 
-    The text is split once into a staged array column; since that column is
-    read several times, the optimizer keeps it as its own projection instead
-    of repeating the split for every date part.
+    The text is split once into a staged array column, read by every date
+    part.  The time is produced by a one-element ``explode`` (one output row
+    per input row): a filter on a generated column stays above the
+    generator, so a later ``where`` on the time tests the finished column
+    instead of being pushed down with a copy of the whole parse inlined for
+    every use.
     """
     staged = df.withColumn(
         "_time_parts", F.when(F.col(text).rlike(DAY_FIRST), F.split(text, r"[-: .]"))
     )
-    return staged.withColumn(out, _timestamp_of_parts(F.col("_time_parts"), 0, 2, 1)).drop(
-        "_time_parts"
-    )
+    ts = _timestamp_of_parts(F.col("_time_parts"), 0, 2, 1)
+    return staged.withColumn(out, F.explode(F.array(ts))).drop("_time_parts")
 
 
 def dateval_text(ts: Column | str) -> Column:

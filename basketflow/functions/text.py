@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000 to U+0020 at either end of a value.  Java's String.trim
-# strips exactly this set; Spark's trim() strips only spaces, so a TAB after an
+# Characters U+0000 to U+0020, the set Java's String.trim strips from both
+# ends.  Spark's trim() without a set strips only spaces, so a TAB after an
 # address would survive it.
+EDGE_CHARACTERS = "".join(chr(i) for i in range(0x21))
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
 
 def strip_ctl(col: Column | str) -> Column:
-    """Remove characters U+0000-U+0020 from both ends of a string column."""
+    """Remove characters U+0000-U+0020 from both ends of a string column
+    (``btrim`` with that character set: no regular expression per row)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, EDGE_CONTROL, "")
+    return F.btrim(c, F.lit(EDGE_CHARACTERS))
 
 
 def fold_spaces_lower(col: Column | str) -> Column:

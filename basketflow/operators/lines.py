@@ -57,9 +57,11 @@ def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
             "_fields": F.split("_stripped", ",", -1),
         }
     ).drop("_stripped")
-    staged = staged.withColumns(
-        {"_nfields": F.size("_fields"), "_date_text": strip_ctl(F.get("_fields", 2))}
-    )
+    # Stripping the line changes only its first and last field, and field 3
+    # is stripped on its own, so it is read from the raw line with a plain
+    # (non-regex) split.
+    date_text = strip_ctl(F.split_part(F.col(line), F.lit(","), F.lit(3)))
+    staged = staged.withColumns({"_nfields": F.size("_fields"), "_date_text": date_text})
     return with_day_first_time(staged, "_date_text", "_event_ts").drop("_date_text")
 
 
