@@ -23,5 +23,7 @@ def fold_spaces_lower(col: Column | str) -> Column:
     """Fold a label: any Unicode white space (no-break space included) becomes
     one plain space, runs collapse, both ends are stripped, then lower case."""
     c = F.col(col) if isinstance(col, str) else col
-    spaced = F.regexp_replace(c, r"(?U)[\s   ​﻿]+", " ")
+    # (?U) makes \s match every Unicode White_Space character; the no-break
+    # spaces U+00A0, U+2007 and U+202F are listed as well for clarity.
+    spaced = F.regexp_replace(c, r"(?U)[\s\u00a0\u2007\u202f]+", " ")
     return F.lower(F.regexp_replace(spaced, r"^ +| +$", ""))

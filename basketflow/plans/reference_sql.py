@@ -281,6 +281,64 @@ SQL_GETCOUNTRY = _WITH_COUNTRY_CTE + r"""
 SELECT DISTINCT ip, country FROM wc
 """
 
+HOURLY_PURCHASE_COUNTS = "WITH" + _PURCHASE_CTE + r"""
+SELECT date_trunc('hour', pdate) AS hour_start, count(*) AS purchases, sum(cents) / 100.0 AS spend
+FROM pp WHERE pdate IS NOT NULL GROUP BY hour_start
+"""
+
+PRICE_STATS_BY_CATEGORY = "WITH" + _PURCHASE_CTE + r"""
+SELECT category, count(*) AS priced, min(price) AS min_price, median(price) AS median_price,
+       max(price) AS max_price, sum(cents) / 100.0 / count(*) AS mean_price
+FROM pp WHERE price IS NOT NULL GROUP BY category
+"""
+
+PRICE_HISTOGRAM = r"""
+SELECT category, CAST(floor(price / 25.0) * 25.0 AS DOUBLE) AS band_low, count(*) AS purchases
+FROM product_purchase WHERE price IS NOT NULL GROUP BY category, band_low
+"""
+
+DUPLICATE_PURCHASE_ROWS = r"""
+SELECT product, price, pdate, category, ip, dateval, count(*) AS copies
+FROM product_purchase GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Unicode White_Space characters, the set folded into one plain space.
+_WHITE_SPACE = r"[\x{9}-\x{d}\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+CATEGORY_TEXT_VARIANTS = r"""
+WITH c AS (SELECT category, count(*) AS purchases FROM product_purchase
+           WHERE category IS NOT NULL GROUP BY category),
+f AS (SELECT lower(trim(regexp_replace(category, '""" + _WHITE_SPACE + r"""', ' ', 'g'))) AS folded,
+             category, purchases FROM c)
+SELECT folded, category, purchases FROM f
+WHERE folded IN (SELECT folded FROM f GROUP BY folded HAVING count(*) >= 2)
+"""
+
+CATEGORY_PRODUCT_COUNTS = r"""
+WITH pairs AS (SELECT category, product, count(*) AS freq FROM product_purchase
+               GROUP BY category, product)
+SELECT category, count(product) AS products, sum(freq) AS purchases,
+       max(freq) / sum(freq) AS top_share
+FROM pairs GROUP BY category
+"""
+
+PRODUCT_CATEGORY_SPREAD = r"""
+WITH pairs AS (SELECT product, category, count(*) AS n FROM product_purchase
+               WHERE product IS NOT NULL AND category IS NOT NULL GROUP BY product, category),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product ORDER BY n DESC, category) AS rk,
+                  count(*) OVER (PARTITION BY product) AS categories,
+                  sum(n) OVER (PARTITION BY product) AS purchases FROM pairs)
+SELECT product, categories, CAST(purchases AS BIGINT) AS purchases, category AS main_category,
+       n / purchases AS main_share
+FROM ranked WHERE rk = 1 AND categories >= 2
+"""
+
+TOP_CATEGORIES_FOR_DAYS = r"""
+SELECT category, count(*) AS cnt FROM product_purchase
+WHERE try_strptime(dateval, '%Y-%m-%d') BETWEEN DATE '2018-08-01' AND DATE '2018-08-07'
+GROUP BY category ORDER BY cnt DESC, category ASC NULLS FIRST LIMIT 10
+"""
+
 # Report name to its reference SQL.
 BY_REPORT = {
     "top_categories": TOP_CATEGORIES,
@@ -312,4 +370,12 @@ BY_REPORT = {
     "run_reports": RUN_REPORTS,
     "sql_reports": RUN_REPORTS,
     "sql_getcountry": SQL_GETCOUNTRY,
+    "hourly_purchase_counts": HOURLY_PURCHASE_COUNTS,
+    "price_stats_by_category": PRICE_STATS_BY_CATEGORY,
+    "price_histogram": PRICE_HISTOGRAM,
+    "duplicate_purchase_rows": DUPLICATE_PURCHASE_ROWS,
+    "category_text_variants": CATEGORY_TEXT_VARIANTS,
+    "category_product_counts": CATEGORY_PRODUCT_COUNTS,
+    "product_category_spread": PRODUCT_CATEGORY_SPREAD,
+    "top_categories_for_days": TOP_CATEGORIES_FOR_DAYS,
 }
