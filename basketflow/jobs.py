@@ -90,8 +90,13 @@ def geo_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.geo_locations(tables.locations(spark, data_dir))
 
 
-def geo_block_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.geo_block_validation(tables.blocks(spark, data_dir))
+def geo_block_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The block rows range preparation rejects, with the reason, written to
+    ``quarantine`` (by default a new folder below the checkpoint root) so the
+    dimension can be repaired; returns the quarantine read back."""
+    target = quarantine or work_dir(spark, "block-rejects")
+    geo.geo_block_validation(tables.blocks(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def geo_ranges_merged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -339,6 +339,100 @@ WHERE try_strptime(dateval, '%Y-%m-%d') BETWEEN DATE '2018-08-01' AND DATE '2018
 GROUP BY category ORDER BY cnt DESC, category ASC NULLS FIRST LIMIT 10
 """
 
+_STRIP = r"regexp_replace({0}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+ADDRESS_NORMALIZATION = r"""
+WITH c AS (SELECT ip, count(*) AS purchases FROM product_purchase GROUP BY ip),
+s AS (SELECT *, """ + _STRIP.format("ip") + r""" AS st FROM c),
+o AS (SELECT *, TRY_CAST(split_part(st, '.', 1) AS BIGINT) AS a, TRY_CAST(split_part(st, '.', 2) AS BIGINT) AS b,
+              TRY_CAST(split_part(st, '.', 3) AS BIGINT) AS c3, TRY_CAST(split_part(st, '.', 4) AS BIGINT) AS d FROM s),
+k AS (SELECT *, CASE WHEN ip IS NULL THEN 'null' WHEN st = '' THEN 'blank' WHEN contains(st, ':') THEN 'ipv6'
+      WHEN NOT regexp_full_match(st, '[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}') THEN 'malformed'
+      WHEN greatest(a, b, c3, d) > 255 THEN 'out_of_range' ELSE 'ok' END AS kind FROM o)
+SELECT ip, kind,
+  CASE WHEN kind = 'ok' THEN a || '.' || b || '.' || c3 || '.' || d END AS canonical,
+  CASE WHEN kind = 'ok' THEN a * 16777216 + b * 65536 + c3 * 256 + d END AS ip_number,
+  purchases
+FROM k
+"""
+
+GEO_BLOCK_VALIDATION = r"""
+WITH blk AS (SELECT DISTINCT * FROM country_blocks_ipv4),
+p AS (SELECT *, row_number() OVER () AS bid,
+        string_split(replace(coalesce(network, ''), '/', '.'), '.') AS parts,
+        regexp_full_match(coalesce(network, ''), '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+/[0-9]+') AS shaped
+      FROM blk),
+q AS (SELECT *, coalesce(shaped AND TRY_CAST(parts[1] AS BIGINT) <= 255 AND TRY_CAST(parts[2] AS BIGINT) <= 255
+          AND TRY_CAST(parts[3] AS BIGINT) <= 255 AND TRY_CAST(parts[4] AS BIGINT) <= 255
+          AND TRY_CAST(parts[5] AS BIGINT) <= 32, false) AS ok,
+        coalesce(geoname, registered_country_geoname_id) AS gid
+      FROM p),
+r AS (SELECT *,
+        CASE WHEN ok THEN TRY_CAST(parts[1] AS BIGINT) * 16777216 + TRY_CAST(parts[2] AS BIGINT) * 65536
+          + TRY_CAST(parts[3] AS BIGINT) * 256 + TRY_CAST(parts[4] AS BIGINT) END AS lo,
+        CASE WHEN ok THEN TRY_CAST(parts[1] AS BIGINT) * 16777216 + TRY_CAST(parts[2] AS BIGINT) * 65536
+          + TRY_CAST(parts[3] AS BIGINT) * 256 + TRY_CAST(parts[4] AS BIGINT)
+          + CAST(pow(2, 32 - TRY_CAST(parts[5] AS BIGINT)) AS BIGINT) END AS hi
+      FROM q),
+w AS (SELECT * FROM r WHERE ok AND gid IS NOT NULL)
+SELECT network, geoname, registered_country_geoname_id,
+  CASE WHEN NOT ok THEN 'malformed' WHEN gid IS NULL THEN 'no_id' ELSE 'overlap' END AS reason
+FROM r
+WHERE NOT ok OR gid IS NULL
+   OR EXISTS (SELECT 1 FROM w WHERE w.bid <> r.bid AND w.lo < r.hi AND r.lo < w.hi)
+"""
+
+GEO_RANGES_MERGED = "WITH" + _RANGE_CTE + r""",
+o AS (SELECT *, lag(hi) OVER (ORDER BY lo) AS prev_hi, lag(geoname) OVER (ORDER BY lo) AS prev_g
+      FROM ranges),
+g AS (SELECT *, sum(CASE WHEN prev_hi = lo AND prev_g = geoname THEN 0 ELSE 1 END)
+                  OVER (ORDER BY lo ROWS UNBOUNDED PRECEDING) AS grp FROM o)
+SELECT min(lo) AS lo, max(hi) AS hi, CAST(any_value(geoname) AS INT) AS geoname, count(*) AS parts
+FROM g GROUP BY grp
+"""
+
+GEO_COVERAGE_BY_COUNTRY = "WITH" + _RANGE_CTE + "," + _LOCATION_CTE + r"""
+SELECT CASE WHEN loc.geoname IS NULL THEN 'empty' ELSE loc.country_name END AS country,
+       count(*) AS blocks, CAST(sum(hi - lo) AS BIGINT) AS addresses,
+       CAST(sum(hi - lo) AS DOUBLE) / 4294967296.0 AS share
+FROM ranges r LEFT JOIN loc ON loc.geoname = r.geoname GROUP BY 1
+"""
+
+IP_RANGE_JOIN = "WITH" + _PURCHASE_CTE + "," + _RANGE_CTE + r"""
+SELECT pn.ip, pn.ip_n AS ip_number, CAST(r.geoname AS INT) AS geoname
+FROM pn LEFT JOIN ranges r ON pn.ip_n >= r.lo AND pn.ip_n < r.hi
+"""
+
+PURCHASE_FIELD_VALIDATION = "WITH" + _PURCHASE_CTE + r"""
+SELECT 'product' AS column_name, count(*) FILTER (WHERE product IS NULL) AS nulls,
+  count(*) FILTER (WHERE product IS NOT NULL AND (""" + _STRIP.format("product") + r""" = ''
+                   OR """ + _STRIP.format("product") + r""" <> product)) AS invalid FROM pn
+UNION ALL
+SELECT 'price', count(*) FILTER (WHERE price IS NULL),
+  count(*) FILTER (WHERE price < 0 OR price <> round(price, 2)) FROM pn
+UNION ALL
+SELECT 'pdate', count(*) FILTER (WHERE pdate IS NULL),
+  count(*) FILTER (WHERE pdate IS NOT NULL
+                   AND CAST(pdate AS DATE) IS DISTINCT FROM CAST(try_strptime(dateval, '%Y-%m-%d') AS DATE)) FROM pn
+UNION ALL
+SELECT 'category', count(*) FILTER (WHERE category IS NULL),
+  count(*) FILTER (WHERE category IS NOT NULL AND (""" + _STRIP.format("category") + r""" = ''
+                   OR """ + _STRIP.format("category") + r""" <> category)) FROM pn
+UNION ALL
+SELECT 'ip', count(*) FILTER (WHERE ip IS NULL), count(*) FILTER (WHERE ip IS NOT NULL AND ip_n IS NULL) FROM pn
+UNION ALL
+SELECT 'dateval', count(*) FILTER (WHERE dateval IS NULL),
+  count(*) FILTER (WHERE NOT regexp_full_match(dateval, '2018-8-([1-9]|[12][0-9]|3[01])')) FROM pn
+"""
+
+UNMATCHED_ADDRESS_REPORT = _WITH_COUNTRY_CTE + r"""
+SELECT CASE WHEN ip_n IS NULL THEN 'invalid_address' WHEN range_geoname IS NULL THEN 'no_block'
+            ELSE 'unknown_id' END AS cause,
+       count(*) AS purchases, count(DISTINCT coalesce(ip_s, chr(0) || 'null')) AS addresses,
+       sum(cents) / 100.0 AS spend
+FROM wc WHERE country = 'empty' GROUP BY cause
+"""
+
 # Report name to its reference SQL.
 BY_REPORT = {
     "top_categories": TOP_CATEGORIES,
@@ -378,4 +472,11 @@ BY_REPORT = {
     "category_product_counts": CATEGORY_PRODUCT_COUNTS,
     "product_category_spread": PRODUCT_CATEGORY_SPREAD,
     "top_categories_for_days": TOP_CATEGORIES_FOR_DAYS,
+    "address_normalization": ADDRESS_NORMALIZATION,
+    "geo_block_validation": GEO_BLOCK_VALIDATION,
+    "geo_ranges_merged": GEO_RANGES_MERGED,
+    "geo_coverage_by_country": GEO_COVERAGE_BY_COUNTRY,
+    "ip_range_join": IP_RANGE_JOIN,
+    "purchase_field_validation": PURCHASE_FIELD_VALIDATION,
+    "unmatched_address_report": UNMATCHED_ADDRESS_REPORT,
 }

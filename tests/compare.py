@@ -24,6 +24,9 @@ def _cell(v):
     if v is pd.NaT:
         return (0, "")
     if isinstance(v, float):
+        # A nullable integer column arrives as float64 from pandas.
+        if v.is_integer() and abs(v) < 2**53:
+            return (1, str(int(v)))
         return (1, f"{v:.9g}")
     if isinstance(v, (bool,)):
         return (1, str(v))
