@@ -326,11 +326,16 @@ def top_categories_for_days(
 ) -> DataFrame:
     """The category report over landing days ``first_day`` to ``last_day``.
 
-    The predicate is on ``dateval`` alone, so on a table partitioned by
-    ``dateval`` Spark evaluates it against the partition values and lists only
-    the matching day directories; on a flat table it filters rows.
+    Landing days are written unpadded (``2018-8-3``), so the range is the
+    list of its day texts: an ``IN`` predicate on ``dateval`` alone, which a
+    table partitioned by ``dateval`` resolves against its partition values
+    (only those day folders are listed and read) and which Parquet pushes
+    down to skip row groups.  The date comparison stays as the exact test.
     """
-    in_range = dateval_date("dateval").between(F.lit(first_day), F.lit(last_day))
+    days = _days_between(first_day, last_day)
+    in_range = F.col("dateval").isin(days) & dateval_date("dateval").between(
+        F.lit(first_day), F.lit(last_day)
+    )
     rows = purchases.where(in_range).select("category")
     return top_k(count_by(rows, ["category"], "cnt"), "cnt", ["category"], k)
 
