@@ -30,6 +30,22 @@ LANDED_COLUMNS = ["seq", "received_at", "line"]
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a provider.
+
+    De-duplication remembers every delivery number it has seen, so its state
+    grows with the stream; the default provider holds all state in executor
+    memory, while RocksDB keeps it on local disk and checkpoints it to the
+    shared folder.  The provider is fixed when a checkpoint is created.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -64,6 +80,7 @@ def start_landing(
     """
     accepted = tagged_lines(stream).where(F.col("reason").isNull())
     if dedup:
+        use_disk_state(stream.sparkSession)
         accepted = accepted.dropDuplicates(["seq"])
     out = accepted.select(*LANDED_COLUMNS, *PARTITION_COLUMNS)
     writer = (
