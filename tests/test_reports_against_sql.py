@@ -44,3 +44,14 @@ def test_single_report_runs_alone(spark, sf001):
     got = jobs.run_reports(spark, sf001, report="most_frequent_categories")
     assert {r.report for r in got.select("report").distinct().collect()} == {"most_frequent_categories"}
     assert got.count() == 10
+
+
+def test_getcountry_is_callable_by_name_from_dataframes(spark, sf001):
+    from pyspark.sql import functions as F
+
+    jobs.sql_getcountry(spark, sf001)
+    by_name = jobs.tables.purchases(spark, sf001).select(
+        "ip", F.call_function("getcountry", F.col("ip")).alias("country")
+    ).distinct()
+    enriched = jobs.with_country(spark, sf001).select("ip", "country").distinct()
+    assert compare.diff(by_name.toPandas(), enriched.toPandas()) == []

@@ -81,3 +81,19 @@ def test_approx_distinct_buyers_within_five_percent(spark, tiny, parsed):
     for r in rows:
         assert r.buyers_estimate is not None and r.exact is not None
         assert abs(r.buyers_estimate - r.exact) <= 0.05 * r.exact
+
+
+def test_watermarked_windows_never_exceed_batch_counts(spark, tiny, parsed):
+    from basketflow.functions.dates import hour_start
+
+    batch = {
+        (r.w, r.category): r.cnt
+        for r in parsed.groupBy(hour_start("pdate").alias("w"), "category")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .collect()
+    }
+    got = jobs.stream_windowed_counts_watermarked(spark, tiny).collect()
+    assert got
+    for r in got:
+        assert (r.window_end - r.window_start).total_seconds() == 3600
+        assert 0 < r.cnt <= batch[(r.window_start, r.category)]
