@@ -450,3 +450,6 @@ def parse_lines_strict(spark: SparkSession, data_dir: str, output: str | None =
         raise
     rename(spark, staging, target)
     return spark.read.parquet(target)
+
+
+category_daily_trend = _purchases_only(breakdowns.category_daily_trend)

@@ -416,3 +416,31 @@ def purchase_field_validation(purchases: DataFrame) -> DataFrame:
         )
     )
     return wide.select(stacked.alias("r")).select("r.*")
+
+
+def category_daily_trend(purchases: DataFrame) -> DataFrame:
+    """Per landing day and category: purchases, the purchases of the same
+    category on the previous calendar day (0 when it had none) and the
+    change between them.
+
+    The per-day counts are small (days times categories); the previous day is
+    found with an equi-join on (category, day) rather than a window over each
+    category, so a category holding most of the rows is not one task.
+    """
+    daily = count_by(purchases.select("dateval", "category"), ["dateval", "category"], "purchases")
+    daily = daily.withColumn("_day", dateval_date("dateval"))
+    previous = daily.select(
+        F.col("category").alias("_pcat"),
+        F.date_add("_day", 1).alias("_pday"),
+        F.col("purchases").alias("_prev"),
+    )
+    joined = daily.join(
+        previous,
+        daily["category"].eqNullSafe(previous["_pcat"]) & (daily["_day"] == previous["_pday"]),
+        "left",
+    )
+    prev = F.coalesce("_prev", F.lit(0)).cast("bigint")
+    return joined.select(
+        "dateval", "category", "purchases", prev.alias("previous_day"),
+        (F.col("purchases") - prev).alias("change"),
+    )

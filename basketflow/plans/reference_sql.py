@@ -433,6 +433,15 @@ SELECT CASE WHEN ip_n IS NULL THEN 'invalid_address' WHEN range_geoname IS NULL
 FROM wc WHERE country = 'empty' GROUP BY cause
 """
 
+CATEGORY_DAILY_TREND = r"""
+WITH d AS (SELECT dateval, category, count(*) AS purchases,
+                  CAST(try_strptime(dateval, '%Y-%m-%d') AS DATE) AS day
+           FROM product_purchase GROUP BY dateval, category)
+SELECT d.dateval, d.category, d.purchases, coalesce(p.purchases, 0) AS previous_day,
+       d.purchases - coalesce(p.purchases, 0) AS change
+FROM d LEFT JOIN d p ON p.category IS NOT DISTINCT FROM d.category AND p.day + 1 = d.day
+"""
+
 # Report name to its reference SQL.
 BY_REPORT = {
     "top_categories": TOP_CATEGORIES,
@@ -479,4 +488,5 @@ BY_REPORT = {
     "ip_range_join": IP_RANGE_JOIN,
     "purchase_field_validation": PURCHASE_FIELD_VALIDATION,
     "unmatched_address_report": UNMATCHED_ADDRESS_REPORT,
+    "category_daily_trend": CATEGORY_DAILY_TREND,
 }
