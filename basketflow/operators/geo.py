@@ -98,7 +98,7 @@ def _classified_blocks(
     overlaps = F.coalesce(prev_hi > F.col("lo"), F.lit(False)) | F.coalesce(
         next_lo < F.col("hi"), F.lit(False)
     )
-    judged = swept.select(
+    classified = swept.select(
         *blocks.columns, "lo", "hi", "geoname_id", F.when(overlaps, "overlap").alias("reason")
     )
 
@@ -109,7 +109,7 @@ def _classified_blocks(
         "geoname_id",
         F.when(~F.col("_well_formed"), "malformed").otherwise("no_id").alias("reason"),
     )
-    return judged.unionByName(rejected_early)
+    return classified.unionByName(rejected_early)
 
 
 def geo_ranges(blocks: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
