@@ -36,8 +36,25 @@ from basketflow.streaming.runs import (
 )
 
 
+# Prepared dimensions of this process, by session, folder and the files of
+# the two geolocation tables; a changed table gives a new key.
+_DIMENSIONS: dict[tuple, reports.GeoDimension] = {}
+
+
 def geo_dimension(spark: SparkSession, data_dir: str) -> reports.GeoDimension:
-    return reports.GeoDimension(tables.blocks(spark, data_dir), tables.locations(spark, data_dir))
+    """The prepared geolocation dimension of ``data_dir``, built once per
+    session while the block and location files stay the same."""
+    key = (
+        spark.sparkContext.applicationId,
+        checkpoint_root(spark),
+        data_dir,
+        tables.fingerprint(spark, data_dir, ["country_blocks_ipv4", "country_locations"]),
+    )
+    if key not in _DIMENSIONS:
+        _DIMENSIONS[key] = reports.GeoDimension(
+            tables.blocks(spark, data_dir), tables.locations(spark, data_dir)
+        )
+    return _DIMENSIONS[key]
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +117,7 @@ def geo_block_validation(spark: SparkSession, data_dir: str, quarantine: str | N
 
 
 def geo_ranges_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.geo_ranges_merged(geo.geo_ranges(tables.blocks(spark, data_dir)))
+    return geo.geo_ranges_merged(geo_dimension(spark, data_dir).ranges)
 
 
 def geo_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +126,7 @@ def geo_coverage_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ip_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geo.ip_range_join(tables.purchases(spark, data_dir), geo.geo_ranges(tables.blocks(spark, data_dir)))
+    return geo.ip_range_join(tables.purchases(spark, data_dir), geo_dimension(spark, data_dir).ranges)
 
 
 def with_country(spark: SparkSession, data_dir: str) -> DataFrame:

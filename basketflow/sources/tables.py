@@ -161,3 +161,19 @@ def day_dirs(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
         if count_data_files(spark, path.toString()) > 0:
             out.append(names)
     return sorted(out)
+
+
+def fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> tuple:
+    """Path, length and modification time of every file of the named tables:
+    changes whenever a table's files change (a metadata listing only)."""
+    out = []
+    for name in names:
+        p, fs = _hadoop_path(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+        if not fs.exists(p):
+            out.append((name, None))
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out, key=str))
