@@ -385,7 +385,7 @@ def compact_day_files(spark: SparkSession, root: str, target_rows: int = 1_000_0
 
 def ingest_installment(spark: SparkSession, source_dir: str, landing_root: str,
                        quarantine: str, max_records_per_file: int | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = tables.DEFAULT_FILES_PER_TRIGGER) -> None:
     """Run the ingest stream over what ``source_dir`` holds now, continuing
     from the checkpoints of earlier runs into the same folders."""
     from basketflow.streaming.runs import land

@@ -111,7 +111,14 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     )
 
 
-def line_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+# Files read by one micro-batch at most, unless a caller asks otherwise: a
+# backlog of any size is worked through in bounded batches (about 128 GB of
+# Parquet per batch at the usual file size).
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
+def line_stream(spark: SparkSession, data_dir: str,
+                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER):
     """The ``event_lines`` table as a stream of ``(seq, received_at, line)``.
 
     A table stored as a folder of files is streamed file by file; a table
