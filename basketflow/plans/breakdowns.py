@@ -239,41 +239,67 @@ def hourly_purchase_counts(purchases: DataFrame) -> DataFrame:
     )
 
 
-def price_stats_by_category(purchases: DataFrame) -> DataFrame:
+# Price bands of the median search: whole currency units.
+MEDIAN_BAND = 1.0
+
+
+def price_stats_by_category(purchases: DataFrame, band: float = MEDIAN_BAND) -> DataFrame:
     """Exact count, minimum, median, maximum and mean price per category.
 
-    The median comes from the distinct (category, price) counts: a running
-    count in price order finds the one or two middle prices.  The window is
-    sorted (and may spill) rather than held as one in-memory value map, and
-    its size is the number of distinct prices, not of purchases.
+    The median is found in two steps, so no task ever sorts all the prices of
+    a category.  First, the rows per (category, price band) give, with a
+    running sum over the bands, the band holding each middle position.  Then
+    only the distinct prices of those bands are ranked, and the middle value
+    (or the mean of the two middle values) is read off.  The band table is
+    small (categories times occupied bands), and the second step touches one
+    band per middle position.
     """
-    priced = purchases.where(F.col("price").isNotNull()).select("category", "price")
-    values = count_by(priced, ["category", "price"], "n")
-    by_cat = Window.partitionBy("category")
-    running = Window.partitionBy("category").orderBy("price").rowsBetween(
+    priced = purchases.where(F.col("price").isNotNull()).select(
+        "category", "price", F.floor(F.col("price") / F.lit(band)).alias("_band")
+    )
+    values = count_by(priced, ["category", "_band", "price"], "n")
+    bands = values.groupBy("category", "_band").agg(F.sum("n").alias("_bn"))
+    in_order = Window.partitionBy("category").orderBy("_band").rowsBetween(
         Window.unboundedPreceding, 0
     )
-    ranked = values.select(
-        "category", "price", "n",
-        F.sum("n").over(running).alias("_upto"),
-        F.sum("n").over(by_cat).alias("_total"),
+    bands = bands.select(
+        "category", "_band", "_bn",
+        F.sum("_bn").over(in_order).alias("_upto"),
+        F.sum("_bn").over(Window.partitionBy("category")).alias("_total"),
     )
     # 1-based positions of the middle value(s): (total+1)/2 rounded down and up.
     lo_pos = F.floor((F.col("_total") + 1) / 2)
     hi_pos = F.ceil((F.col("_total") + 1) / 2)
 
-    def covers(pos):
-        return (F.col("_upto") - F.col("n") < pos) & (F.col("_upto") >= pos)
+    def covers(upto, n, pos):
+        return (F.col(upto) - F.col(n) < pos) & (F.col(upto) >= pos)
 
-    middle = ranked.groupBy("category").agg(
-        F.max(F.when(covers(lo_pos), F.col("price"))).alias("_m1"),
-        F.max(F.when(covers(hi_pos), F.col("price"))).alias("_m2"),
+    middle_bands = bands.where(covers("_upto", "_bn", lo_pos) | covers("_upto", "_bn", hi_pos)).select(
+        F.col("category").alias("_mcat"),
+        F.col("_band").alias("_mband"),
+        (F.col("_upto") - F.col("_bn")).alias("_before"),
+        "_total",
+    )
+    in_band = values.join(
+        middle_bands,
+        F.col("category").eqNullSafe(F.col("_mcat")) & (F.col("_band") == F.col("_mband")),
+    ).select("category", "_band", "price", "n", "_before", "_total")
+    within = Window.partitionBy("category", "_band").orderBy("price").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    ranked = in_band.withColumn("_upto", F.col("_before") + F.sum("n").over(within))
+    medians = ranked.groupBy(F.col("category").alias("_mcat")).agg(
+        F.max(F.when(covers("_upto", "n", lo_pos), F.col("price"))).alias("_m1"),
+        F.max(F.when(covers("_upto", "n", hi_pos), F.col("price"))).alias("_m2"),
+    )
+    totals = values.groupBy("category").agg(
         F.sum("n").alias("priced"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.sum(to_cents("price") * F.col("n")).alias("_cents"),
     )
-    return middle.select(
+    joined = totals.join(medians, F.col("category").eqNullSafe(F.col("_mcat")), "left")
+    return joined.select(
         "category",
         "priced",
         "min_price",
