@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.session import bounded_broadcast
+
 GRAM_WORDS = 5
 WINDOW_GRAMS = 16
 # Rolling hash over words: base and prime modulus, products stay below 2^63.
@@ -116,8 +118,9 @@ def with_next_document(docs: DataFrame, key: str, columns: list[str]) -> DataFra
         F.coalesce(F.lag("_block").over(order), F.last("_block").over(whole)).alias("_to_block"),
         F.col("_first").alias(key),
     )
-    # A single block also borrows its own first document.
-    copies = keyed.join(borrowed, key).withColumn("_block", F.col("_to_block")).drop("_to_block")
+    # A single block also borrows its own first document.  One id per block is
+    # small enough to send to the texts, which then move only once.
+    copies = keyed.join(bounded_broadcast(borrowed), key).withColumn("_block", F.col("_to_block")).drop("_to_block")
     rows = keyed.withColumn("_borrowed", F.lit(False)).unionByName(copies.withColumn("_borrowed", F.lit(True)))
     within = Window.partitionBy("_block").orderBy("_borrowed", key)
     return (
