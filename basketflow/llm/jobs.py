@@ -11,7 +11,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import fingerprints, mixing, packing
+from basketflow.llm import (
+    fingerprints,
+    html_text,
+    mixing,
+    near_duplicates,
+    nearest,
+    packing,
+    personal_data,
+    quality,
+)
 from basketflow.llm.staging import staged
 from basketflow.llm.tokens import token_count
 
@@ -49,24 +58,64 @@ def mix_weights() -> dict[str, Column]:
     return {"domain": domain, "lang": F.sqrt("tokens"), "source": F.sqrt("tokens")}
 
 
-def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that a training mix of the corpus' own size reads, each
-    with its number of epochs (three at most)."""
+def mix_of(docs: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """The documents that a training mix reads, and how often; its budget is a
+    share of all tokens of ``docs``."""
     counted = staged(
-        table(spark, data_dir, "documents").select(
-            "doc_id", "lang", "source", token_count("text", tokenizer_dir()).alias("tokens")
-        ),
-        "counted",
+        docs.select("doc_id", "lang", "source", token_count("text", tokenizer_dir()).alias("tokens")), "counted"
     )
     return mixing.select_by_budget(
-        counted.withColumn("domain", text_domain("tokens")),
-        MIX_LEVELS,
-        mix_weights(),
-        budget_share=1.0,
-        max_epochs=3,
+        counted.withColumn("domain", text_domain("tokens")), MIX_LEVELS, mix_weights(), budget_share, max_epochs
     )
 
 
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that a mix of the corpus' own size reads, each with its
+    number of epochs (three at most)."""
+    return mix_of(table(spark, data_dir, "documents"), budget_share=1.0, max_epochs=3)
+
+
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Winnowing fingerprints of all documents and of their edited copies."""
     return fingerprints.fingerprint_documents(table(spark, data_dir, "documents"))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document's label is never learnt, so that it can measure the
+    classifier: the CRC-32 of its id is divisible by five."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel | None:
+    """The quality classifier learnt from the labels of ``docs``."""
+    return quality.train(docs, table(docs.sparkSession, data_dir, "labels").where(~held_out()))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labels."""
+    docs = table(spark, data_dir, "documents")
+    model = quality_model(docs, data_dir)
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(model).alias("score"))
+    predicted = F.when(F.col("score") >= quality.ACCEPTED_SCORE, 1).otherwise(0)
+    return scored.withColumn("predicted", predicted)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_pages(table(spark, data_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    return personal_data.detect(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    return near_duplicates.duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors for every hundredth one."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 100 = 0"))

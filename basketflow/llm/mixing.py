@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.staging import staged
+from basketflow.session import bounded_broadcast
 
 # Parts of a leaf's seeded order, each summed before one of them is cut.
 PARTS = 4096
@@ -145,3 +146,9 @@ def select_by_budget(
         .where("epochs > 0")
         .select(key, "tokens", *[c.alias(n) for n, c in restored.items()], "epochs")
     )
+
+
+def documents_of_mix(docs: DataFrame, selected: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that a mix read at most once selects."""
+    unread = docs.select(key).join(selected.select(key), key, "left_anti")
+    return docs.join(bounded_broadcast(staged(unread, "unread")), key, "left_anti").select(docs.columns)
