@@ -12,15 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DAY_FIRST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
-MONTH_FIRST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?$"
-
-
-def _timestamp(text: Column, pattern: str, year_i: int, month_i: int, day_i: int) -> Column:
-    # A text matching the pattern splits into year, two date parts, hour,
-    # minute, second and an optional fraction.
-    parts = F.when(text.rlike(pattern), F.split(text, r"[-: .]"))
-    return _timestamp_of_parts(parts, year_i, month_i, day_i)
+# \\z is the end of the text; $ would also match before a last line terminator.
+DAY_FIRST = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.([0-9]{1,9}))?\z"
 
 
 def _timestamp_of_parts(parts: Column, year_i: int, month_i: int, day_i: int) -> Column:
@@ -29,30 +22,24 @@ def _timestamp_of_parts(parts: Column, year_i: int, month_i: int, day_i: int) ->
 
     # Fractions beyond microseconds are truncated, as Spark's parser does.
     frac = F.rpad(F.substring(F.coalesce(part(6), F.lit("")), 1, 6), 6, "0")
-    seconds = F.concat(part(5), F.lit("."), frac).cast("decimal(8,6)")
+    seconds = F.concat(part(5), F.lit("."), frac).try_cast("decimal(8,6)")
     ts = F.try_make_timestamp_ntz(
-        part(year_i).cast("int"),
-        part(month_i).cast("int"),
-        part(day_i).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
+        part(year_i).try_cast("int"),
+        part(month_i).try_cast("int"),
+        part(day_i).try_cast("int"),
+        part(3).try_cast("int"),
+        part(4).try_cast("int"),
         seconds,
     )
     # make_timestamp turns second 60 into the next minute; that is no real time.
-    return F.when(part(5).cast("int") < 60, ts)
+    return F.when(part(5).try_cast("int") < 60, ts)
 
 
 def day_first_timestamp(col: Column | str) -> Column:
     """TIMESTAMP_NTZ of a ``yyyy-dd-MM HH:mm:ss[.f]`` text, NULL when it names no
     real time."""
     c = F.col(col) if isinstance(col, str) else col
-    return _timestamp(c, DAY_FIRST, 0, 2, 1)
-
-
-def month_first_timestamp(col: Column | str) -> Column:
-    """TIMESTAMP_NTZ of a ``yyyy-MM-dd HH:mm:ss[.f]`` text, NULL when invalid."""
-    c = F.col(col) if isinstance(col, str) else col
-    return _timestamp(c, MONTH_FIRST, 0, 1, 2)
+    return _timestamp_of_parts(F.when(c.rlike(DAY_FIRST), F.split(c, r"[-: .]")), 0, 2, 1)
 
 
 def with_day_first_time(df: DataFrame, text: str, out: str) -> DataFrame:
@@ -82,7 +69,7 @@ def dateval_text(ts: Column | str) -> Column:
 def dateval_date(col: Column | str) -> Column:
     """DATE of an unpadded ``year-month-day`` text, NULL when it is not one."""
     c = F.col(col) if isinstance(col, str) else col
-    p = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})$"
+    p = r"^([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})\z"
     return F.when(
         c.rlike(p),
         F.try_make_timestamp_ntz(

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.text import strip_ctl
 
-DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
-CIDR = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)/([0-9]+)$"
+DOTTED_QUAD = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z"
+CIDR = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)/([0-9]+)\z"
 
 
 def _col(col: Column | str) -> Column:
@@ -62,15 +62,6 @@ def ipv4_canonical(col: Column | str) -> Column:
     )
 
 
-def number_to_ipv4(col: Column | str) -> Column:
-    """Dotted text of a BIGINT address number in [0, 2^32)."""
-    n = _col(col)
-    return F.concat_ws(
-        ".",
-        *[(F.shiftright(n, s) % 256).cast("string") for s in (24, 16, 8, 0)],
-    )
-
-
 def ipv4_kind(col: Column | str) -> Column:
     """First matching class of an address text: null, blank, ipv6, malformed,
     out_of_range or ok."""
@@ -94,26 +85,6 @@ def buyer_address(col: Column | str) -> Column:
     return F.coalesce(ipv4_canonical(s), s)
 
 
-def cidr_parts(col: Column | str) -> tuple[Column, Column, Column]:
-    """``(well_formed, lo, hi)`` of a CIDR text ``a.b.c.d/len``.
-
-    ``lo`` is the number of the written address (not masked) and ``hi`` is
-    ``lo + 2^(32-len)``, exclusive, in 64-bit arithmetic so a /0 block is 2^32
-    wide.  Both are NULL unless the text is four parts in 0-255 and a length
-    in 0-32.
-    """
-    c = _col(col)
-    groups = [F.regexp_extract(c, CIDR, i).try_cast("int") for i in range(1, 6)]
-    octets, length = groups[:4], groups[4]
-    ok = c.rlike(CIDR) & _range_ok(octets) & (length <= 32)
-    ok = F.coalesce(ok, F.lit(False))
-    lo = F.when(ok, _pack(octets))
-    # 2^(32-len) is exact in a DOUBLE for every length in 0-32.
-    width = F.pow(F.lit(2.0), F.lit(32) - length).cast("bigint")
-    hi = F.when(ok, lo + width)
-    return ok, lo, hi
-
-
 def _parts_number(parts: Column) -> tuple[Column, Column]:
     """``(in_range, number)`` of a four-element array of octet texts."""
     octets = [F.get(parts, i).try_cast("int") for i in range(4)]
@@ -137,8 +108,14 @@ def with_ipv4_number(df: DataFrame, ip: str, out: str) -> DataFrame:
 
 
 def with_cidr_range(df: DataFrame, network: str) -> DataFrame:
-    """``df`` with ``_well_formed``, ``lo`` and ``hi`` of the CIDR text in
-    column ``network`` (as :func:`cidr_parts`), its parts split once."""
+    """``df`` with ``_well_formed``, ``lo`` and ``hi`` of the CIDR text
+    ``a.b.c.d/len`` in column ``network``.
+
+    ``lo`` is the number of the written address (not masked) and ``hi`` is
+    ``lo + 2^(32-len)``, exclusive, in 64-bit arithmetic so a /0 block is 2^32
+    wide.  Both are NULL unless the text is four parts in 0-255 and a length
+    in 0-32.  The text is split once.
+    """
     staged = df.withColumn(
         "_net_parts", F.when(F.col(network).rlike(CIDR), F.split(network, r"[./]"))
     )

@@ -13,14 +13,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketflow.functions.getcountry import register_getcountry
 from basketflow.functions.ipv4 import ipv4_canonical
 from basketflow.functions.text import strip_ctl
 from basketflow.operators import geo, lines, sketches
 from basketflow.plans import breakdowns, maintenance, reports, runner
+from basketflow.plans.dimension import geo_dimension
 from basketflow.session import checkpoint_root, work_dir
 from basketflow.sinks import files as sinks
 from basketflow.sources import landing, tables
 from basketflow.sources.tables import remove_own, rename
+from basketflow.streaming import ingest
 from basketflow.streaming.runs import (
     stream_approx_distinct_buyers,
     stream_category_counts,
@@ -36,27 +39,6 @@ from basketflow.streaming.runs import (
 )
 
 
-# Prepared dimensions of this process, by session, folder and the files of
-# the two geolocation tables; a changed table gives a new key.
-_DIMENSIONS: dict[tuple, reports.GeoDimension] = {}
-
-
-def geo_dimension(spark: SparkSession, data_dir: str) -> reports.GeoDimension:
-    """The prepared geolocation dimension of ``data_dir``, built once per
-    session while the block and location files stay the same."""
-    key = (
-        spark.sparkContext.applicationId,
-        checkpoint_root(spark),
-        data_dir,
-        tables.fingerprint(spark, data_dir, ["country_blocks_ipv4", "country_locations"]),
-    )
-    if key not in _DIMENSIONS:
-        _DIMENSIONS[key] = reports.GeoDimension(
-            tables.blocks(spark, data_dir), tables.locations(spark, data_dir)
-        )
-    return _DIMENSIONS[key]
-
-
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_categories(tables.purchases(spark, data_dir))
 
@@ -215,11 +197,6 @@ def parse_lines(spark: SparkSession, data_dir: str, quarantine: str | None = Non
     return accepted
 
 
-def parse_lines_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed purchases; evaluating the frame fails on any unparseable line."""
-    return lines.parse_lines_strict(tables.event_lines(spark, data_dir))
-
-
 def line_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.line_field_quality(tables.event_lines(spark, data_dir))
 
@@ -242,21 +219,32 @@ def run_reports(spark: SparkSession, data_dir: str, report: str | None = None,
     names = runner.check_report_name(report)
     target = output_root or work_dir(spark, "reports")
     return runner.run_reports(
-        spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir), target,
+        spark, tables.purchases(spark, data_dir), lambda: geo_dimension(spark, data_dir), target,
         names[0] if len(names) == 1 else None,
     )
 
 
+# Catalog table that the SQL jobs declare over the stored purchases.
+SQL_PURCHASES = "retail.product_purchase"
+
+
+def declare_purchase_sql(spark: SparkSession, data_dir: str, table: str = SQL_PURCHASES) -> None:
+    """Declare the purchase table and the ``getcountry`` function for SQL."""
+    tables.declare_parquet_table(spark, table, f"{data_dir.rstrip('/')}/product_purchase.parquet")
+    dim = geo_dimension(spark, data_dir)
+    register_getcountry(spark, dim.ranges, dim.locations.select("geoname", "country_name"))
+
+
 def sql_getcountry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct address text with getcountry(ip), through SQL."""
-    runner.register_purchase_sql(spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir))
-    return spark.sql("SELECT ip, getcountry(ip) AS country FROM (SELECT DISTINCT ip FROM product_purchase)")
+    declare_purchase_sql(spark, data_dir)
+    return spark.sql(f"SELECT ip, getcountry(ip) AS country FROM (SELECT DISTINCT ip FROM {SQL_PURCHASES})")
 
 
 def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports as SQL over the declared purchase table."""
-    runner.register_purchase_sql(spark, tables.purchases(spark, data_dir), geo_dimension(spark, data_dir))
-    return runner.sql_report_frames(spark)
+    declare_purchase_sql(spark, data_dir)
+    return runner.sql_report_frames(spark, SQL_PURCHASES)
 
 
 # Approximate summaries.
@@ -362,18 +350,15 @@ def rebuild_day_partition(spark: SparkSession, data_dir: str, root: str, day: da
     return spark.read.parquet(root).select("line", "year", "month", "day")
 
 
-def compact_day_files(spark: SparkSession, root: str, target_rows: int = 1_000_000,
-                      table: str = "landed_lines") -> DataFrame:
+def compact_day_files(spark: SparkSession, root: str, target_rows: int = 1_000_000) -> DataFrame:
     """Rewrite every day of the landing area at ``root`` into fewer files;
     per day the rows after the job and the file counts before and after."""
-    maintenance.declare_landing(spark, table, root)
     # One row per day, saved to the checkpoint folder before the files change.
     checkpoint_root(spark)
     before = maintenance.day_file_stats(spark.read.parquet(root)).select(
         *maintenance.DAY, F.col("files").alias("files_before")
     ).checkpoint(eager=True)
-    maintenance.compact_days(spark, table, target_rows)
-    spark.catalog.refreshTable(table)
+    maintenance.compact_days(spark, root, target_rows)
     after = maintenance.day_file_stats(spark.read.parquet(root))
     return after.join(before, maintenance.DAY, "full").select(
         *maintenance.DAY,
@@ -396,7 +381,7 @@ def ingest_installment(spark: SparkSession, source_dir: str, landing_root: str,
 
 def landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
     """The landed table of an ingest stream, read through its commit log."""
-    return spark.read.parquet(landing_root)
+    return ingest.read_landed(spark, landing_root)
 
 
 def file_rolling_report(spark: SparkSession, landing_root: str, max_rows: int) -> DataFrame:
@@ -418,7 +403,7 @@ def ingest_and_report(spark: SparkSession, data_dir: str, output_root: str | Non
                            f"{base}/rejects")
     landed = landed_lines(spark, landing_root).select("seq", "received_at", "line")
     purchases, _ = lines.parse_lines(landed)
-    return runner.run_reports(spark, purchases, geo_dimension(spark, data_dir), f"{base}/reports")
+    return runner.run_reports(spark, purchases, lambda: geo_dimension(spark, data_dir), f"{base}/reports")
 
 
 # Geolocation tables loaded from delimited files.

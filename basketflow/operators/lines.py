@@ -12,36 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.functions.dates import dateval_text, day_first_timestamp, with_day_first_time
+from basketflow.functions.dates import dateval_text, with_day_first_time
 from basketflow.functions.text import strip_ctl
 
 # A decimal number as written in the price field: '12.5', '.75', '3'.
-PRICE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PRICE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 FIELD_COUNT = 5
 
 
-def _fields(line: Column) -> Column:
-    """Comma fields of the stripped line; quotes are not special and empty
-    trailing fields are kept."""
-    return F.split(strip_ctl(line), ",", -1)
-
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def is_blank(line: Column | str = "line") -> Column:
-    """True when nothing is left after stripping U+0000-U+0020 at both ends."""
-    return strip_ctl(_col(line)) == ""
-
-
-def event_time(line: Column | str = "line") -> Column:
-    """TIMESTAMP_NTZ of the day-first date in field 3 (stripped), NULL when the
-    line has fewer than three fields or the text is no real time."""
-    return day_first_timestamp(strip_ctl(F.get(_fields(_col(line)), 2)))
-
-
 def split_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """``lines`` with the staged parts every later step reads: ``_blank``,
     the comma fields ``_fields``, their number ``_nfields`` and the event time

@@ -4,13 +4,9 @@ approximate quantiles.
 * Distinct counts use Spark's HLL sketch aggregate; partial sketches are built
   before the shuffle and merged after it, so a group holding a third of all
   rows costs one sketch, not one task full of values.
-* Heavy hitters use Misra-Gries summaries.  Every input partition keeps at
-  most ``k`` counters (``mapInPandas``, fed whole Arrow batches that are
-  pre-counted with ``value_counts``).  Adding the summaries of all partitions
-  item by item (a distributed ``groupBy``) underestimates every count by at
-  most ``N / (k + 1)``, so with ``k + 1 >= 1 / eps`` every item of frequency
-  at least ``phi * N`` has an estimate of at least ``(phi - eps) * N`` and no
-  item below ``(phi - eps) * N`` reaches that threshold.
+* Heavy hitters use Spark's frequent-items sketch.  Groups of tasks fill one
+  sketch each, and the sketches are then combined.  One that tracks ``m`` items
+  is off by less than ``5 / m`` of the rows.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna), whose answer is a
   value of the input with rank error at most ``n / accuracy``.
 """
@@ -18,14 +14,9 @@ approximate quantiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from basketflow.session import checkpoint_root
 
 # HLL sketch size: 2^14 registers, about 0.8% relative standard error.
 DISTINCT_LG_K = 14
@@ -33,69 +24,48 @@ DISTINCT_LG_K = 14
 # Accuracy of percentile_approx: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
-_NULL_KEY = "n"
-_VALUE_PREFIX = "v"
+# Sketches that tasks fill before they are combined.
+SKETCH_GROUPS = 64
+
+# The distinct-count sketch ignores an empty string, so values get a prefix.
+_VALUE_PREFIX = "="
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+
+def countable(value: Column) -> Column:
+    """A text as the distinct-count sketch should see it; NULL stays NULL."""
+    return F.concat(F.lit(_VALUE_PREFIX), value)
 
 
 def distinct_estimate(df: DataFrame, group: list[str], value: Column, name: str,
                       lg_k: int = DISTINCT_LG_K) -> DataFrame:
     """Estimated number of distinct non-null ``value`` per ``group``."""
     return df.groupBy(*group).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double").alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(countable(value), lg_k)).cast("double").alias(name)
     )
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            keys = batch["item"].astype(object)
-            encoded = (_VALUE_PREFIX + keys.where(keys.notna(), "")).where(keys.notna(), _NULL_KEY)
-            counters = counters.add(encoded.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "count": counters.to_numpy()})
-        out["rows"] = 0
-        # One extra row carries the partition's row count.
-        total = pd.DataFrame({"key": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarize
-
-
 def heavy_hitters(items: Column, source: DataFrame, phi: float = 0.01, eps: float = 0.001,
                   name: str = "freq_estimate") -> DataFrame:
     """Every value of ``items`` with frequency at least ``phi * N`` (and none
-    below ``(phi - eps) * N``), with its estimated count (never above the true
-    count, at most ``eps * N`` below it).  NULL is a value of its own."""
-    k = math.ceil(1 / eps)
-    summaries = (
+    below ``(phi - eps) * N``), with its estimated count, which is off by less
+    than ``eps / 2 * N``.  NULL is a value of its own."""
+    tracked = math.ceil(10 / eps)
+    filled = (
         source.select(items.alias("item"))
-        .mapInPandas(_misra_gries(k), _SUMMARY_SCHEMA)
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)))
+        .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("_sketch"), F.count(F.lit(1)).alias("_rows"))
+    )
+    # At most 1 / (phi - eps) values can be that frequent.
+    most = math.ceil(1 / (phi - eps))
+    found = filled.agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(_sketch, {tracked}), {most})").alias("_top"),
+        F.sum("_rows").alias("_n"),
     )
-    # The summaries (at most k + 1 rows per input partition) are written to
-    # the shared checkpoint folder once; the total and the merge read them
-    # from there instead of scanning the input again.
-    checkpoint_root(source.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    n = summaries.agg(F.sum("rows")).first()[0] or 0
-    merged = summaries.where(F.col("key").isNotNull()).groupBy("key").agg(
-        F.sum("count").alias("_est")
+    return (
+        found.select("_n", F.explode("_top").alias("_hit"))
+        .where(F.col("_hit.count") >= (phi - eps / 2) * F.col("_n"))
+        .select(F.col("_hit.item").alias("item"), F.col("_hit.count").cast("double").alias(name))
     )
-    kept = merged.where(F.col("_est") >= F.lit((phi - eps) * n))
-    value = F.when(F.col("key") != _NULL_KEY, F.substring("key", 2, 1 << 30))
-    return kept.select(value.alias("item"), F.col("_est").cast("double").alias(name))
 
 
 def approx_quantiles(df: DataFrame, group: list[str], value: str, qs: dict[str, float],

@@ -98,6 +98,17 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def find_dirs(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match a glob pattern."""
+    p, fs = _hadoop_path(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of data files directly inside ``path`` (hidden and marker
     files such as ``_SUCCESS`` or ``.crc`` excluded)."""
@@ -134,6 +145,17 @@ def line_stream(spark: SparkSession, data_dir: str,
     return reader.parquet(path)
 
 
+def declare_parquet_table(spark: SparkSession, table: str, path: str) -> None:
+    """Declare ``table`` (with its database) over the Parquet data at ``path``;
+    one that exists is pointed to that data."""
+    database = table.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst`` on the cluster's file system, creating the
     parent of ``dst``; fails when ``dst`` exists."""

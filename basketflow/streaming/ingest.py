@@ -119,8 +119,10 @@ def start_quarantine(
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     """The landed table read from its root: the file sink's commit log lists
-    exactly the committed files, and the day directories become columns."""
-    return spark.read.parquet(landing)
+    exactly the committed files, and the day directories become columns.  It
+    is empty while no line has been accepted."""
+    schema = "seq long, received_at timestamp_ntz, line string, year int, month int, day int"
+    return spark.read.schema(schema).parquet(landing)
 
 
 def start_running_result(

@@ -19,14 +19,16 @@ from basketflow.functions.money import exact_sum
 from basketflow.functions.text import strip_ctl
 from basketflow.operators import lines as L
 from basketflow.operators.ranking import top_k
+from basketflow.operators.sketches import countable
+from basketflow.plans.dimension import geo_dimension
 from basketflow.session import work_dir
 from basketflow.sources import tables
 from basketflow.streaming import ingest
 
-# Size of the running distinct-address sketch (HLL, 2^12 registers, about
-# 1.6% relative standard error); the state per category is fixed whatever the
+# Size of the running distinct-address sketch (HLL, 2^14 registers, about
+# 0.8% relative standard error); the state per category is fixed whatever the
 # stream length.
-DISTINCT_LG_K = 12
+DISTINCT_LG_K = 14
 
 
 def _run(query) -> None:
@@ -67,7 +69,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the ingest stream: undatable non-blank lines."""
     _, quarantine = land(spark, tables.line_stream(spark, data_dir))
-    return spark.read.parquet(quarantine).select("seq", "line", "reason")
+    return spark.read.schema("seq long, line string, reason string").parquet(quarantine)
 
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +142,7 @@ def approx_distinct_buyers(stream: DataFrame, lg_k: int = DISTINCT_LG_K) -> Data
     addresses = _accepted(stream).withColumn("_addr", strip_ctl("ip")).where(
         F.col("_addr") != ""
     )
-    return addresses.groupBy("category").agg(F.hll_sketch_agg("_addr", lg_k).alias("_sketch"))
+    return addresses.groupBy("category").agg(F.hll_sketch_agg(countable(F.col("_addr")), lg_k).alias("_sketch"))
 
 
 def sketch_estimate(sketches: DataFrame) -> DataFrame:
@@ -161,16 +163,10 @@ def stream_approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def _geo(spark: SparkSession, data_dir: str):
-    from basketflow.plans.reports import GeoDimension
-
-    return GeoDimension(tables.blocks(spark, data_dir), tables.locations(spark, data_dir))
-
-
 def stream_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed purchases of the stream joined, batch by batch, with the static
     geolocation dimension."""
-    dim = _geo(spark, data_dir)
+    dim = geo_dimension(spark, data_dir)
     base = work_dir(spark, "with-country")
     query = ingest.start_enrichment(
         tables.line_stream(spark, data_dir),
@@ -186,7 +182,7 @@ def stream_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running purchases and exact spend per buyer country."""
-    dim = _geo(spark, data_dir)
+    dim = geo_dimension(spark, data_dir)
 
     def aggregate(stream: DataFrame) -> DataFrame:
         named = dim.with_country(_accepted(stream).select("ip", "price"))
