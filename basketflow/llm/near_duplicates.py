@@ -7,12 +7,16 @@ similarity of 0.8 or more links two texts, and linked texts form a class.
 2. Dart signatures of 125 coordinates are cut into 25 bands.  Texts that agree
    in a band share a bucket; at a similarity of 0.8 two texts share none with a
    probability below 0.0001.
-3. In each bucket every text is compared with the four most central ones,
-   those that share most buckets with others.  The text that all near copies
-   derive from is such a one.  Up to five texts, that is every pair; a larger
-   group costs four comparisons a text.
-4. The compared pairs' similarity is computed exactly from their shingles.
-5. Connected components of the links are the classes.
+3. In each bucket every text is compared with a few hubs, at first the most
+   central texts, those that share most buckets with others.  The text that all
+   near copies derive from is such a one.
+4. The compared pairs' similarity is computed exactly from their shingles, and
+   connected components of the links are the classes so far.
+5. A hub has met its whole bucket and leaves it.  Buckets whose other texts are
+   of one class are settled; the others go on with more hubs, taken from their
+   smallest classes, until none is left.  So no pair of a bucket that could
+   join two classes stays uncompared, while a large group of near copies costs
+   a few comparisons a text instead of all its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.llm.components import connected_components
@@ -33,7 +37,9 @@ from basketflow.session import bounded_broadcast
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
-HUBS = 4
+# Hubs of a bucket in the first round, their growth from round to round, and the
+# most in one round: up to it, Spark's tasks keep only the first rows of a bucket.
+HUBS, HUB_GROWTH, MOST_HUBS = 4, 4, 1000
 # Words whose signatures are computed at once.
 BATCH_WORDS = 300_000
 
@@ -126,32 +132,46 @@ def counted_shingles(docs: DataFrame) -> DataFrame:
     return with_words(docs).mapInArrow(shingle, f"doc_id {id_type}, shingles array<int>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of ``doc_id, bands`` rows to compare: each text with the
-    most central ones of its buckets."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``bucket, doc_id, size`` for each bucket of two texts or more."""
     rows = texts.select("doc_id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("bucket"), "doc_id")
-    sizes = rows.groupBy("bucket").count().where("count > 1")
-    shared = staged(rows.join(sizes, "bucket"), "buckets")
-    central = shared.groupBy("doc_id").agg(F.sum("count").alias("_mates"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("_mates"), "doc_id")
-    hubs = (
-        shared.join(central, "doc_id")
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= HUBS)
-        .select("bucket", F.col("doc_id").alias("_hub"))
-    )
+    return rows.join(rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket")
+
+
+def first_of_buckets(members: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` texts of every bucket, as its hubs."""
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
+    hubs = members.withColumn("_place", place).where(F.col("_place") <= n)
+    return hubs.select("bucket", F.col("doc_id").alias("_hub"), F.col("class").alias("_hub_class"))
+
+
+def pairs_with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of a text and a hub of its bucket that are of two classes."""
     return (
-        shared.join(hubs, "bucket")
-        .where("doc_id <> _hub")
+        members.join(hubs, "bucket")
+        .where("class <> _hub_class")
         .select(F.least("doc_id", "_hub").alias("a"), F.greatest("doc_id", "_hub").alias("b"))
         .distinct()
     )
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def unsettled(members: DataFrame, hubs: DataFrame, classes: DataFrame, n: int) -> DataFrame:
+    """The members without the ``n`` hubs of their bucket, where they are of more
+    than one class; ``peers`` counts those of a text's own class."""
+    met = hubs.select("bucket", F.col("_hub").alias("doc_id"))
+    rest = (
+        members.where(F.col("size") > n + 1)
+        .join(met, ["bucket", "doc_id"], "left_anti")
+        .join(classes, F.col("doc_id") == F.col("node"), "left")
+        .select("bucket", "doc_id", (F.col("size") - n).alias("size"), F.coalesce("component", "doc_id").alias("class"))
+    )
+    peers = rest.groupBy("bucket", "class").agg(F.count("*").alias("peers"))
+    # A class that fills its bucket is alone in it.
+    return rest.join(peers, ["bucket", "class"]).where("peers < size")
+
+
+def similar_pairs(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose texts have a similarity of at least ``SIMILARITY``."""
-    compared = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    shingles = staged(counted_shingles(docs.join(compared, "doc_id", "left_semi")), "shingles")
     left = shingles.select(F.col("doc_id").alias("a"), F.col("shingles").alias("_left"))
     right = shingles.select(F.col("doc_id").alias("b"), F.col("shingles").alias("_right"))
     sizes = F.size("_left") + F.size("_right")
@@ -164,6 +184,27 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node, component`` for every one of ``texts`` that is similar to another."""
+    members = staged(shared_buckets(texts).withColumn("class", F.col("doc_id")), "buckets")
+    compared = bounded_broadcast(members.select("doc_id").distinct())
+    shingles = staged(counted_shingles(docs.join(compared, "doc_id", "left_semi")), "shingles")
+    central = members.groupBy("doc_id").agg(F.sum("size").alias("_mates"))
+    n = HUBS
+    hubs = first_of_buckets(members.join(central, "doc_id"), [F.desc("_mates"), F.col("doc_id")], n)
+    links = None
+    while True:
+        hubs = staged(hubs, "hubs")
+        found = similar_pairs(shingles, staged(pairs_with_hubs(members, hubs), "pairs"))
+        classes = connected_components(found if links is None else found.unionByName(links))
+        members = staged(unsettled(members, hubs, classes, n), "unsettled")
+        if members.isEmpty():
+            return classes
+        links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        n = min(n * HUB_GROWTH, MOST_HUBS)
+        hubs = first_of_buckets(members, [F.col("peers"), F.col("doc_id")], n)
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every document; a class is named by its
     smallest ``doc_id``, and a document without near copies is its own class.
@@ -177,9 +218,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
         rows.groupBy("words_hash").agg(F.min(F.struct("doc_id", "bands")).alias("_first")).select("words_hash", "_first.*"),
         "texts",
     )
-    pairs = staged(candidate_pairs(texts), "pairs")
-    classes = connected_components(similar_pairs(docs, pairs))
-    named = texts.join(classes, F.col("doc_id") == F.col("node"), "left").select(
+    named = texts.join(linked_classes(docs, texts), F.col("doc_id") == F.col("node"), "left").select(
         "words_hash", F.coalesce("component", "doc_id").alias("class_id")
     )
     return rows.select("doc_id", "words_hash").join(named, "words_hash").select("doc_id", "class_id")

@@ -53,6 +53,39 @@ def test_near_duplicate_classes(docs, nothing):
     assert near_duplicates.duplicate_classes(nothing).count() == 0
 
 
+def _linked_by_brute_force(texts):
+    """Smallest member of each text's class, from all pairs of texts."""
+    shingles = [Counter(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    names = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if (shingles[a] & shingles[b]).total() >= 0.8 * (shingles[a] | shingles[b]).total():
+                old, new = max(names[a], names[b]), min(names[a], names[b])
+                names = [new if name == old else name for name in names]
+    return names
+
+
+def test_large_buckets_lose_no_link(spark):
+    # Made-up variants of one text: families too different from each other to
+    # be linked, yet alike enough to share buckets.
+    random = np.random.default_rng(11)
+
+    def changed(words, n):
+        # Five words apart, so that every change costs five shingles.
+        places = random.choice(range(5, 145, 5), n, replace=False)
+        return [f"x{random.integers(1 << 40)}" if i in places else w for i, w in enumerate(words)]
+
+    texts = []
+    for _ in range(200):
+        head = changed(WORDS[:150], 2)
+        texts += [" ".join(changed(head, 1)) for _ in range(2)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(rows).collect()}
+    expected = _linked_by_brute_force(texts)
+    assert 1 < len(set(expected)) < len(texts)
+    assert [got[i] for i in range(len(texts))] == expected
+
+
 def test_packing_returns_every_piece_once(docs, nothing):
     folder = os.environ["TOKENIZER_DIR"]
     rows = packing.pack_documents(docs, folder).collect()
