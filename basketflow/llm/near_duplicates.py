@@ -12,15 +12,20 @@ similarity of 0.8 or more links two texts, and linked texts form a class.
    near copies derive from is such a one.
 4. The compared pairs' similarity is computed exactly from their shingles, and
    connected components of the links are the classes so far.
-5. A hub has met its whole bucket and leaves it.  Buckets whose other texts are
-   of one class are settled; the others go on with more hubs, taken from their
-   smallest classes, until none is left.  So no pair of a bucket that could
-   join two classes stays uncompared, while a large group of near copies costs
-   a few comparisons a text instead of all its pairs.
+5. Texts of one bucket that are still of two classes may yet be linked.  They
+   are grouped anew by their rarest shingles: two texts with a similarity of 0.8
+   share one of the rarest fifth of each, whatever passages they have in common
+   with thousands of others.
+6. In these groups, too, all texts are compared with hubs, taken from the
+   smallest classes.  A hub has then met its whole group and leaves it; the next
+   round goes on where texts of two classes remain.  So no pair that could join
+   two classes stays uncompared, and large groups of near copies cost a few
+   comparisons a text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -37,9 +42,12 @@ from basketflow.session import bounded_broadcast
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
-# Hubs of a bucket in the first round, their growth from round to round, and the
-# most in one round: up to it, Spark's tasks keep only the first rows of a bucket.
-HUBS, HUB_GROWTH, MOST_HUBS = 4, 4, 1000
+# Hubs of a bucket in the first round, where most pairs are similar, and in each
+# later one, where few need a comparison.  Up to 1000, Spark's tasks pass on only
+# the first rows of a bucket.
+HUBS, LATER_HUBS = 4, 1000
+# Hash slots that count how frequent shingles are; their number bounds the table.
+SLOTS = 1 << 20
 # Words whose signatures are computed at once.
 BATCH_WORDS = 300_000
 
@@ -139,35 +147,98 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def first_of_buckets(members: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` texts of every bucket, as its hubs."""
+    """The first ``n`` texts of every bucket, its hubs; their columns but for the
+    bucket are called ``hub_...``."""
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(*order))
     hubs = members.withColumn("_place", place).where(F.col("_place") <= n)
-    return hubs.select("bucket", F.col("doc_id").alias("_hub"), F.col("class").alias("_hub_class"))
+    return hubs.select("bucket", *[F.col(c).alias(f"hub_{c}") for c in members.columns if c != "bucket"])
 
 
-def pairs_with_hubs(members: DataFrame, hubs: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of a text and a hub of its bucket that are of two classes."""
+def pairs_with_hubs(members: DataFrame, hubs: DataFrame, possible: Column | None = None) -> DataFrame:
+    """Pairs ``a, b`` of a text and a hub of its bucket that are of two classes,
+    without those that are not ``possible``."""
     return (
         members.join(hubs, "bucket")
-        .where("class <> _hub_class")
-        .select(F.least("doc_id", "_hub").alias("a"), F.greatest("doc_id", "_hub").alias("b"))
+        .where("class <> hub_class")
+        .where(F.lit(True) if possible is None else possible)
+        .select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b"))
         .distinct()
     )
 
 
-def unsettled(members: DataFrame, hubs: DataFrame, classes: DataFrame, n: int) -> DataFrame:
-    """The members without the ``n`` hubs of their bucket, where they are of more
-    than one class; ``peers`` counts those of a text's own class."""
-    met = hubs.select("bucket", F.col("_hub").alias("doc_id"))
-    rest = (
-        members.where(F.col("size") > n + 1)
-        .join(met, ["bucket", "doc_id"], "left_anti")
-        .join(classes, F.col("doc_id") == F.col("node"), "left")
-        .select("bucket", "doc_id", (F.col("size") - n).alias("size"), F.coalesce("component", "doc_id").alias("class"))
+def of_mixed_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members whose bucket has texts of more than one class,
+    with the text's ``class``, the ``size`` of the bucket and the text's ``peers``,
+    those of its own class."""
+    named = members.join(classes, F.col("doc_id") == F.col("node"), "left").select(
+        members["*"], F.coalesce("component", "doc_id").alias("class")
     )
-    peers = rest.groupBy("bucket", "class").agg(F.count("*").alias("peers"))
-    # A class that fills its bucket is alone in it.
-    return rest.join(peers, ["bucket", "class"]).where("peers < size")
+    peers = named.groupBy("bucket", "class").agg(F.count("*").alias("peers"))
+    sizes = peers.groupBy("bucket").agg(F.sum("peers").alias("size"), F.count("*").alias("_classes"))
+    mixed = peers.join(sizes.where("_classes > 1").drop("_classes"), "bucket")
+    return named.join(mixed, ["bucket", "class"])
+
+
+def unmet(members: DataFrame, hubs: DataFrame, n: int) -> DataFrame:
+    """The members without the ``n`` hubs of each bucket."""
+    met = hubs.select("bucket", F.col("hub_doc_id").alias("doc_id"))
+    # One text left alone has met all others.
+    rest = members.where(F.col("size") > n + 1).join(met, ["bucket", "doc_id"], "left_anti")
+    return rest.drop("class", "size", "peers")
+
+
+def shingle_frequencies(shingles: DataFrame) -> np.ndarray:
+    """Occurrences of the shingles of each hash slot."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            seen += np.bincount(batch.column(0).flatten().to_numpy().view(np.uint32) % SLOTS, minlength=SLOTS)
+        slots = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(seen[slots])], ["slot", "seen"])
+
+    counted = shingles.select("shingles").mapInArrow(count, "slot long, seen long")
+    slots, seen = counted.groupBy("slot").agg(F.sum("seen")).toArrow().columns
+    frequencies = np.zeros(SLOTS, np.int32)
+    frequencies[slots.to_numpy()] = np.minimum(seen.to_numpy(), np.iinfo(np.int32).max)
+    return frequencies
+
+
+def rare_shingle_buckets(shingles: DataFrame) -> DataFrame:
+    """``bucket, doc_id`` for the rarest shingles of each text: so many that two
+    texts with a similarity of ``SIMILARITY`` share at least one.
+
+    ``length`` counts the text's shingles, ``left`` those that are not rarer than
+    the bucket's.
+    """
+    frequencies = shingle_frequencies(shingles)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.zeros((4, 0), np.int64)]
+            for i, text in enumerate(batch.column(1)):
+                own = text.values.to_numpy().view(np.uint32)
+                seen = frequencies[own % SLOTS]
+                # All texts order their shingles alike, by frequency and hash.
+                first = np.lexsort((own, seen))[: own.size - math.ceil(SIMILARITY * own.size - 1e-6) + 1]
+                shared = np.flatnonzero(seen[first] > 1)
+                buckets, at = np.unique(own[first[shared]], return_index=True)
+                fixed = np.ones_like(at)
+                rows.append(np.stack([buckets.astype(np.int64), i * fixed, own.size * fixed, own.size - shared[at]]))
+            bucket, row, length, left = map(pa.array, np.concatenate(rows, axis=1))
+            ids = batch.column(0).take(row)
+            yield pa.RecordBatch.from_arrays([bucket, ids, length, left], ["bucket", "doc_id", "length", "left"])
+
+    id_type = shingles.schema["doc_id"].dataType.simpleString()
+    schema = f"bucket long, doc_id {id_type}, length long, left long"
+    return shingles.select("doc_id", "shingles").mapInArrow(rarest, schema)
+
+
+def enough_left() -> Column:
+    """Whether a text and a hub can be similar if the bucket's shingle is the
+    rarest that they share: all that they share is then left in both."""
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("length") + F.col("hub_length"))
+    return F.least("left", "hub_left") >= needed - 1e-6
 
 
 def similar_pairs(shingles: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -190,19 +261,21 @@ def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     compared = bounded_broadcast(members.select("doc_id").distinct())
     shingles = staged(counted_shingles(docs.join(compared, "doc_id", "left_semi")), "shingles")
     central = members.groupBy("doc_id").agg(F.sum("size").alias("_mates"))
-    n = HUBS
-    hubs = first_of_buckets(members.join(central, "doc_id"), [F.desc("_mates"), F.col("doc_id")], n)
-    links = None
-    while True:
-        hubs = staged(hubs, "hubs")
-        found = similar_pairs(shingles, staged(pairs_with_hubs(members, hubs), "pairs"))
-        classes = connected_components(found if links is None else found.unionByName(links))
-        members = staged(unsettled(members, hubs, classes, n), "unsettled")
-        if members.isEmpty():
-            return classes
-        links = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        n = min(n * HUB_GROWTH, MOST_HUBS)
-        hubs = first_of_buckets(members, [F.col("peers"), F.col("doc_id")], n)
+    hubs = staged(first_of_buckets(members.join(central, "doc_id"), [F.desc("_mates"), F.col("doc_id")], HUBS), "hubs")
+    classes = connected_components(similar_pairs(shingles, staged(pairs_with_hubs(members, hubs), "pairs")))
+
+    open_texts = staged(of_mixed_classes(unmet(members, hubs, HUBS), classes).select("doc_id").distinct(), "open")
+    if open_texts.isEmpty():
+        return classes
+    rare = staged(rare_shingle_buckets(shingles.join(open_texts, "doc_id", "left_semi")), "rare")
+    members = staged(of_mixed_classes(rare, classes), "members")
+    while not members.isEmpty():
+        hubs = staged(first_of_buckets(members, [F.col("peers"), F.col("doc_id")], LATER_HUBS), "hubs")
+        found = similar_pairs(shingles, staged(pairs_with_hubs(members, hubs, enough_left()), "pairs"))
+        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        classes = connected_components(found.unionByName(known))
+        members = staged(of_mixed_classes(unmet(members, hubs, LATER_HUBS), classes), "members")
+    return classes
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
