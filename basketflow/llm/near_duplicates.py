@@ -271,9 +271,13 @@ def linked_classes(docs: DataFrame, texts: DataFrame) -> DataFrame:
     members = staged(of_mixed_classes(rare, classes), "members")
     while not members.isEmpty():
         hubs = staged(first_of_buckets(members, [F.col("peers"), F.col("doc_id")], LATER_HUBS), "hubs")
-        found = similar_pairs(shingles, staged(pairs_with_hubs(members, hubs, enough_left()), "pairs"))
-        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        classes = connected_components(found.unionByName(known))
+        pairs = staged(pairs_with_hubs(members, hubs, enough_left()), "pairs")
+        found = staged(similar_pairs(shingles, pairs), "found")
+        if not found.isEmpty():
+            known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            classes = connected_components(found.unionByName(known))
+        if members.where(F.col("size") > LATER_HUBS + 1).isEmpty():
+            break
         members = staged(of_mixed_classes(unmet(members, hubs, LATER_HUBS), classes), "members")
     return classes
 
