@@ -27,7 +27,8 @@ _MARKUP = re.compile(
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*+)(?:>|\Z)",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+# One attribute after the other, so that words within a value are no names.
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 
 # Elements whose content is text up to their own end tag.
 RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math"}
@@ -82,10 +83,10 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if "=" not in attributes and "hidden" not in attributes:
         return False
     for name, *values in _ATTRIBUTE.findall(attributes):
-        value = "".join(values)
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and value.lower() == "true":
+        name, value = name.lower(), "".join(values)
+        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
             return True
-        if tag not in ("html", "body", "article", "main") and BOILERPLATE.search(value):
+        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and BOILERPLATE.search(value):
             return True
     return False
 

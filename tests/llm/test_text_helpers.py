@@ -126,6 +126,14 @@ def test_main_text_of_a_page():
     assert [html_text.main_text(p) for p in (None, "", "plain", "<p>a", "<")] == ["", "", "plain", "a", "<"]
 
 
+def test_only_attribute_names_hide_an_element():
+    page = '<div style="overflow: hidden"><article><p title="the hidden cost">One.</p><p {}>Two.</p></article></div>'
+    for shown in ("data-hidden", "title='a hidden id=menu'", "aria-hidden=false", 'alt = "x hidden"'):
+        assert html_text.main_text(page.format(shown)) == "One.\n\nTwo."
+    for hidden in ("hidden", "HIDDEN=''", 'title="x"hidden', "aria-hidden = 'true'", "class=menu"):
+        assert html_text.main_text(page.format(hidden)) == "One."
+
+
 def test_deep_and_broken_markup_ends():
     for page in ("<div>" * 20_000 + "x", "<b " * 50_000, "<!--" * 50_000, '<a "' * 20_000, "</b>" * 50_000):
         html_text.main_text(page)
