@@ -3,8 +3,9 @@
 Every element's density is its number of characters per tag, lowered where
 links hold much of the text.  The body's density is a threshold: on the path
 from the body to the element with the largest sum of child densities, the
-smallest density is what a content element must reach.  Below that path, the
-subtree with the largest density sum is the article.
+smallest density is what a content element must reach.  An article or main
+element on that path is the article.  Without one, it is the smallest element
+that holds the densest subtree and all other running text, less its menus.
 
 Elements that never hold article text (menus, headers of the page, forms,
 scripts, adverts and so on) are left out before densities are computed.
@@ -43,6 +44,9 @@ BLOCKS = {
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li",
     "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements that hold running text.
+RUNNING_TEXT = HEADINGS | {"blockquote", "p", "pre"}
 # Words in class, id or role that mark boilerplate.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|"
@@ -196,13 +200,39 @@ def content_root(root: Node, nodes: list[Node]) -> Node:
             return node
         node = parent[id(node)]
         threshold = min(threshold, node.density)
-    # Go outwards while the element around is dense enough and adds little.
-    while best is not root:
-        above = parent[id(best)]
-        if above is root or above.density < threshold or above.chars > 1.5 * best.chars:
-            break
-        best = above
-    return best
+    # Elements with running text of their own or below, and those dense enough.
+    texts: set[int] = set()
+    for n in reversed(nodes):
+        plain = n.chars > 2 * n.link_chars
+        if plain and (n.tag in RUNNING_TEXT or n.density >= threshold) or any(id(c) in texts for c in n.children):
+            texts.add(id(n))
+    # Go outwards to the last element that adds such text.
+    path, whole = [best], 0
+    while path[-1] is not root:
+        above = parent[id(path[-1])]
+        if any(id(c) in texts and c is not path[-1] for c in above.children):
+            whole = len(path)
+        path.append(above)
+    texts.update(id(n) for n in path[:whole])
+    for node in path if best is root else path[1 : whole + 1]:
+        node.children = _without_menus(node.children, texts)
+    return path[whole]
+
+
+def _without_menus(children: list[Node | str], texts: set[int]) -> list[Node | str]:
+    """``children`` less those of mostly links, unless a heading or a paragraph
+    leads up to them."""
+    kept: list[Node | str] = []
+    before = ""
+    for child in children:
+        if isinstance(child, Node):
+            menu = child.link_tags > 1 and child.chars <= 2 * child.link_chars
+            if menu and id(child) not in texts and before not in RUNNING_TEXT:
+                continue
+            if not menu:
+                before = child.tag
+        kept.append(child)
+    return kept
 
 
 def blocks(node: Node) -> list[str]:

@@ -134,6 +134,24 @@ def test_only_attribute_names_hide_an_element():
         assert html_text.main_text(page.format(hidden)) == "One."
 
 
+def test_a_long_article_in_sections_stays_whole():
+    def section(name, n, length):
+        paragraphs = [f"{name}{i} ".ljust(length, "x") for i in range(n)]
+        return paragraphs, "<section>" + "".join(f"<p>{p}</p>" for p in paragraphs) + "</section>"
+
+    menu = "<div><a href=/>Home</a> <a href=/a>About</a></div>"
+    for sizes in ([(5, 300)] * 3, [(5, 300)] * 8, [(5, 1000), (2, 200), (1, 40)], [(1, 40), (9, 300), (3, 250)]):
+        parts = [section(name, *size) for name, size in zip("abcdefgh", sizes)]
+        expected = [p for paragraphs, _ in parts for p in paragraphs]
+        joined = "".join(markup for _, markup in parts)
+        for page in (f"<body>{menu}{joined}", f"<body>{menu}<div>{joined}</div>{menu}<div>(c) 2020</div>"):
+            text = html_text.main_text(page).split("\n\n")
+            assert [t for t in text if t != "(c) 2020"] == expected
+    sources = "<h2>Sources</h2><ul><li><a href=1>One</a><li><a href=2>Two</a></ul>"
+    for page in (f"<div>{joined}{sources}</div>", f"{joined}{sources}"):
+        assert html_text.main_text(page).split("\n\n") == [*expected, "Sources", "One", "Two"]
+
+
 def test_deep_and_broken_markup_ends():
     for page in ("<div>" * 20_000 + "x", "<b " * 50_000, "<!--" * 50_000, '<a "' * 20_000, "</b>" * 50_000):
         html_text.main_text(page)
