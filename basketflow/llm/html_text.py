@@ -8,7 +8,9 @@ element on that path is the article.  Without one, it is the smallest element
 that holds the densest subtree and all other running text, less its menus.
 
 Elements that never hold article text (menus, headers of the page, forms,
-scripts, adverts and so on) are left out before densities are computed.
+scripts and so on) are left out before densities are computed.  Names such as
+"comments" or "sidebar" only make an element suspect: it is left out if its
+text is also thin, and stays if it holds the article or one of its headings.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ BLOCKS = {
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold running text.
 RUNNING_TEXT = HEADINGS | {"blockquote", "p", "pre"}
-# Words in class, id or role that mark boilerplate.
+# Words in class, id or role that hint at boilerplate.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|cookies?|disqus|"
     r"footer|login|masthead|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|"
@@ -72,6 +74,7 @@ class Node:
     tag: str
     skipped: bool = False
     in_article: bool = False
+    suspect: bool = False
     children: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -81,18 +84,20 @@ class Node:
     density_sum: float = 0.0
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element never holds article text, and whether its names hint at boilerplate."""
     if tag in NOT_CONTENT or tag == "header" and not in_article:
-        return True
-    if "=" not in attributes and "hidden" not in attributes:
-        return False
+        return True, False
+    if "=" not in attributes and "hidden" not in attributes.lower():
+        return False, False
+    suspect = False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        if name in ("class", "id", "role") and tag not in ("html", "body", "article", "main") and BOILERPLATE.search(value):
-            return True
-    return False
+            return True, False
+        if name in ("class", "id", "role") and BOILERPLATE.search(value):
+            suspect = True
+    return False, suspect and tag not in HEADINGS and tag not in ("html", "body", "article", "main")
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -146,7 +151,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
         parent = path[-1]
         node = Node(tag, parent.skipped, parent.in_article or tag in ("article", "main"))
         if not node.skipped:
-            node.skipped = _is_boilerplate(tag, found["attributes"], parent.in_article)
+            node.skipped, node.suspect = _signs(tag, found["attributes"], parent.in_article)
         if not node.skipped:
             parent.children.append(node)
             nodes.append(node)
@@ -167,6 +172,8 @@ def measure(nodes: list[Node]) -> None:
     ln(c/(c - lc) * lc + lc_body/c_body * c + e).
     """
     for node in reversed(nodes):
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
+        node.density = 0.0
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child) - child.count("\n")
@@ -187,6 +194,45 @@ def measure(nodes: list[Node]) -> None:
         node.density_sum = sum(child.density for child in node.children if isinstance(child, Node))
 
 
+def without_boilerplate(nodes: list[Node]) -> list[Node]:
+    """The measured ``nodes`` less suspect elements of thin text, measured anew."""
+    if not any(n.suspect for n in nodes):
+        return nodes
+    body = nodes[0]
+    longest = max((n.chars for n in nodes if n.tag in ("article", "main")), default=0)
+    # Elements that hold the article or the title, and those that hold a heading.
+    articles: set[int] = set()
+    headed: set[int] = set()
+    for n in reversed(nodes):
+        below = [id(c) for c in n.children if isinstance(c, Node)]
+        if n.tag == "h1" or n.tag in ("article", "main") and 2 * n.chars > longest or not articles.isdisjoint(below):
+            articles.add(id(n))
+        if n.tag in HEADINGS or not headed.isdisjoint(below):
+            headed.add(id(n))
+
+    def stays(n: Node) -> bool:
+        if not n.suspect or id(n) in articles:
+            return True
+        # Characters per tag against those of the page.
+        share = n.chars / (n.tags + 1) * max(body.tags, 1) / max(body.chars, 1)
+        if n.in_article:
+            return id(n) in headed or share >= 1
+        # Beside an article, comments can be as dense as the article.
+        return not longest and (n.density >= body.density or id(n) in headed and share >= 0.5)
+
+    kept, dropped = [], set()
+    for n in nodes:
+        if id(n) in dropped or not stays(n):
+            dropped.update(id(c) for c in (n, *n.children))
+        else:
+            kept.append(n)
+    for n in kept:
+        n.children = [c for c in n.children if isinstance(c, str) or id(c) not in dropped]
+    if dropped:
+        measure(kept)
+    return kept
+
+
 def content_root(root: Node, nodes: list[Node]) -> Node:
     """The subtree that holds the article."""
     holders = [n for n in nodes if any(isinstance(c, Node) and c.tag in BLOCKS for c in n.children)]
@@ -270,6 +316,7 @@ def main_text(page: str | None) -> str:
         return ""
     root, nodes = parse(page)
     measure(nodes)
+    nodes = without_boilerplate(nodes)
     return "\n\n".join(blocks(content_root(root, nodes)))
 
 

@@ -128,9 +128,9 @@ def test_main_text_of_a_page():
 
 def test_only_attribute_names_hide_an_element():
     page = '<div style="overflow: hidden"><article><p title="the hidden cost">One.</p><p {}>Two.</p></article></div>'
-    for shown in ("data-hidden", "title='a hidden id=menu'", "aria-hidden=false", 'alt = "x hidden"'):
+    for shown in ("data-hidden", "title='a hidden id=menu'", "aria-hidden=false", 'alt = "x hidden"', "class=menu"):
         assert html_text.main_text(page.format(shown)) == "One.\n\nTwo."
-    for hidden in ("hidden", "HIDDEN=''", 'title="x"hidden', "aria-hidden = 'true'", "class=menu"):
+    for hidden in ("hidden", "HIDDEN=''", 'title="x"hidden', "aria-hidden = 'true'"):
         assert html_text.main_text(page.format(hidden)) == "One."
 
 
@@ -152,6 +152,24 @@ def test_a_long_article_in_sections_stays_whole():
         assert html_text.main_text(page).split("\n\n") == [*expected, "Sources", "One", "Two"]
 
 
+def test_names_alone_do_not_drop_article_text():
+    text = "A paragraph of the article with a good number of words in it, as long as the others are."
+    thin = '<div class="sidebar"><a href=1>One</a> <a href=2>Two</a></div><div class="ad">Buy!</div>'
+    sections = "".join(
+        f"<section id={name}><h2 id={name}>{name}</h2><p>{text}</p><p>{text}</p></section>"
+        for name in ("how-to-search-files", "related-work", "social-effects")
+    )
+    parts = [t for name in ("how-to-search-files", "related-work", "social-effects") for t in (name, text, text)]
+    for tag in ("article", "main", "div"):
+        page = f'<div class="layout has-sidebar">{thin}<{tag}>{sections}{thin}</{tag}></div>'
+        assert html_text.main_text(page).split("\n\n") == parts
+    plain = f'<div class="layout has-sidebar">{thin}<article><p>{text}</p><p class=notice>{text}</p></article></div>'
+    assert html_text.main_text(plain).split("\n\n") == [text, text]
+    # Made-up comments, longer than the article.
+    comments = f'<div id=comments>{f"<div class=comment><p>{text} {text}</p></div>" * 30}</div>'
+    assert html_text.main_text(plain + comments).split("\n\n") == [text, text]
+
+
 def test_deep_and_broken_markup_ends():
     for page in ("<div>" * 20_000 + "x", "<b " * 50_000, "<!--" * 50_000, '<a "' * 20_000, "</b>" * 50_000):
         html_text.main_text(page)
