@@ -1,13 +1,15 @@
-"""Document fingerprints by winnowing over word 5-grams.
+"""Document fingerprints by winnowing over grams of five characters.
 
-Words are hashed, and a rolling polynomial joins five neighbours to one 31-bit
-gram hash per position.  In every window of 16 neighbouring grams the smallest
-hash is chosen, the rightmost on a tie, and kept with its position.  Two texts
-that share a run of 20 words (16 + 5 - 1) therefore share a chosen gram.
+White space is left out, and every run of five characters has a 31-bit hash.  In
+every window of 64 neighbouring grams the smallest hash is chosen, the rightmost
+on a tie, and kept with its position.  Two texts that share a run of 68
+characters (64 + 5 - 1) therefore share a chosen gram.  Windows also reach over
+both ends of the text, so that its first and last gram are always chosen: texts
+of any length that begin or end with the same five characters share one, too.
 
 A chosen gram is one BIGINT: its hash in the upper bits, and in the lower 31
 bits the position counted down, so that the plain minimum of a window breaks
-ties to the right.  All of it is built-in array functions.
+ties to the right.  All of it is built-in functions.
 """
 
 from __future__ import annotations
@@ -17,62 +19,44 @@ from pyspark.sql import functions as F
 
 from basketflow.session import bounded_broadcast
 
-GRAM_WORDS = 5
-WINDOW_GRAMS = 16
-# Rolling hash over words: base and prime modulus, products stay below 2^63.
-BASE = 1_000_003
+GRAM_CHARS = 5
+WINDOW_GRAMS = 64
 PRIME = 2**31 - 1
 POSITIONS = 2**31
 # Documents whose successor is found in one task.
 BLOCK_IDS = 2048
 
 
-def _rolled(left: str | Column, right: Column, shift: int) -> Column:
-    """Joins the hash of a run of words with that of the next ``shift`` words."""
-    factor = pow(BASE, shift, PRIME)
-    return F.zip_with(left, right, lambda a, b: (a * factor + b) % PRIME)
-
-
-def _tail(array: str, start: int, length: Column) -> Column:
-    return F.slice(F.col(array), F.lit(start + 1), length)
-
-
 def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     """``df`` with array column ``out``: the chosen grams of column ``text`` in
     page order, each as hash * 2^31 + (2^31 - 1 - position).
 
-    Words are runs between white space.  A text of fewer than five words is one
-    gram, one of fewer than 16 grams is one window, and a NULL or blank text
-    has none.  Each step is a column of its own, which the next one reads more
-    than once, so that the optimizer keeps it from being computed again.
+    Positions count characters other than white space.  A text of fewer than
+    five is one gram, and a NULL or blank text has none.  Each step is a column
+    of its own, which the next one reads more than once, so that the optimizer
+    keeps it from being computed again.
     """
-    words = F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "")
-    padded = F.transform(words, lambda w: F.crc32(w) % PRIME)
-    # Short texts are filled up to one gram.
-    missing = F.greatest(F.lit(0), F.lit(GRAM_WORDS) - F.size("_w0"))
-    steps = df.withColumn("_w0", padded).withColumn(
-        "_w1",
-        F.when(F.size("_w0") > 0, F.concat("_w0", F.array_repeat(F.lit(0).cast("long"), missing))),
-    )
-    n = F.size("_w1")
-    steps = steps.withColumn("_w2", _rolled(_tail("_w1", 0, n - 1), _tail("_w1", 1, n - 1), 1))
-    steps = steps.withColumn("_w4", _rolled(_tail("_w2", 0, n - 3), _tail("_w2", 2, n - 3), 2))
-    steps = steps.withColumn("_w5", _rolled(_tail("_w4", 0, n - 4), _tail("_w1", 4, n - 4), 1))
-    steps = steps.withColumn(
-        "_key", F.transform("_w5", lambda h, i: h * POSITIONS + (POSITIONS - 1 - i))
+    steps = df.withColumn("_chars", F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", ""))
+    # Looks ahead over a whole gram at every character.
+    grams = F.when(F.length("_chars") < GRAM_CHARS, F.array("_chars")).otherwise(
+        F.regexp_extract_all("_chars", F.lit(f"(?s)(?=(.{{{GRAM_CHARS}}}))."), F.lit(1))
     )
-    # Minima over 2, 4, 8 and 16 neighbours; a shorter text has one window.
-    for source, target, width in (("_key", "_m2", 1), ("_m2", "_m4", 2), ("_m4", "_m8", 4), ("_m8", "_m16", 8)):
+    keys = F.transform(grams, lambda g, i: F.crc32(g) % PRIME * POSITIONS + (POSITIONS - 1 - i))
+    beyond = F.array_repeat(F.lit(2**63 - 1), WINDOW_GRAMS - 1)
+    steps = steps.withColumn("_m1", F.concat(beyond, keys, beyond))
+    # Minima over 2, 4, 8 and more neighbours.
+    width = 1
+    while width < WINDOW_GRAMS:
+        source = f"_m{width}"
         left = F.size(source) - width
         steps = steps.withColumn(
-            target,
-            F.when(left > 0, F.zip_with(_tail(source, 0, left), _tail(source, width, left), lambda a, b: F.least(a, b))),
-        )
-    chosen = F.coalesce(F.array_distinct("_m16"), F.array(F.array_min("_key")))
+            f"_m{2 * width}",
+            F.zip_with(F.slice(source, 1, left), F.slice(source, width + 1, left), lambda a, b: F.least(a, b)),
+        ).drop(source)
+        width *= 2
+    chosen = F.array_distinct(f"_m{width}")
     empty = F.array().cast("array<bigint>")
-    return steps.withColumn(out, F.when(F.size("_w0") > 0, chosen).otherwise(empty)).drop(
-        "_w0", "_w1", "_w2", "_w4", "_w5", "_key", "_m2", "_m4", "_m8", "_m16"
-    )
+    return steps.withColumn(out, F.when(F.col("_chars") != "", chosen).otherwise(empty)).drop("_chars", f"_m{width}")
 
 
 def gram_hashes(fingerprint: str) -> Column:

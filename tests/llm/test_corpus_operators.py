@@ -2,6 +2,7 @@
 columns, against brute force where SQL cannot state the result."""
 
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -104,16 +105,12 @@ def _winnowed(text):
     """Positions that plain winnowing keeps, from the hashes of all grams."""
     from zlib import crc32
 
-    words = [crc32(w.encode()) % fingerprints.PRIME for w in text.split()]
-    grams = []
-    for i in range(len(words) - 4):
-        value = 0
-        for word in words[i : i + 5]:
-            value = (value * fingerprints.BASE + word) % fingerprints.PRIME
-        grams.append(value)
+    chars = re.sub(r"\s+", "", text, flags=re.ASCII)
+    grams = [crc32(chars[i : i + 5].encode()) % fingerprints.PRIME for i in range(max(1, len(chars) - 4))]
     kept = []
-    for i in range(max(1, len(grams) - 15)):
-        window = list(enumerate(grams[i : i + 16], i))
+    for end in range(1, len(grams) + 64):
+        start = max(0, end - 64)
+        window = list(enumerate(grams[start:end], start))
         best = min(window, key=lambda g: (g[1], -g[0]))
         if best not in kept:
             kept.append(best)
@@ -124,7 +121,7 @@ def test_fingerprints_equal_plain_winnowing(docs, nothing):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     assert set(rows) == set(texts)
-    for doc_id in (1, 2, 3, 4, 5):
+    for doc_id in (1, 2, 3, 4, 5, 8, 9):
         assert rows[doc_id].fingerprint == _winnowed(texts[doc_id])
         quarter = len(texts[doc_id]) // 4
         edited = texts[doc_id][: len(texts[doc_id]) - quarter] + texts[doc_id % 10 + 1][:quarter]
@@ -133,6 +130,13 @@ def test_fingerprints_equal_plain_winnowing(docs, nothing):
     assert fingerprints.fingerprint_documents(nothing).count() == 0
 
 
+def test_short_texts_share_grams_with_their_edited_copies(spark):
+    texts = ["Both of them left.", "Nobody saw the old boat leave the harbour.", "今日は天気がいいですね", "Yes, sir."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = fingerprints.fingerprint_documents(rows).collect()
+    assert len(got) == 4 and all(r.near_edited > 0 and r.near_next == 0 for r in got)
+
+
 def test_budgets_go_to_siblings_before_ancestors(spark):
     # The source a/x/1 is short of tokens: a/x/2 takes over, b keeps its half.
     leaves = [("a", "x", "1", 10), ("a", "x", "2", 500), ("b", "y", "1", 500)]
