@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.llm import (
+    centroids,
+    digest_index,
     fingerprints,
     html_text,
     mixing,
@@ -20,9 +22,11 @@ from basketflow.llm import (
     packing,
     personal_data,
     quality,
+    resampling,
 )
 from basketflow.llm.staging import staged
 from basketflow.llm.tokens import token_count
+from basketflow.session import work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,3 +123,33 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors for every hundredth one."""
     vectors = table(spark, data_dir, "embeddings")
     return nearest.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have equal texts, and which one of them stays.
+
+    A fresh index takes the lower half of the ids first and then the upper half
+    as new arrivals, so the smallest id of each group stays.
+    """
+    digests = digest_index.text_digests(table(spark, data_dir, "documents"))
+    location = work_dir(spark, "digest-index")
+    index = "text_digests_" + location.rpartition("-")[2]
+    digest_index.open_index(spark, index, location)
+    middle = F.lit(digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0])
+    earlier = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    for arrivals in (digests.where(earlier), digests.where(~earlier)):
+        digest_index.append_new(arrivals, index)
+    copies = digest_index.members(digests, index)
+    # The files stay; only this run's name for them goes.
+    spark.sql(f"DROP TABLE {index}")
+    return copies
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn towards the texts of ``benchmark``."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors in eight clusters."""
+    return centroids.cluster(table(spark, data_dir, "embeddings"))
