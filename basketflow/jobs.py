@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions.getcountry import register_getcountry
-from basketflow.functions.ipv4 import ipv4_canonical
+from basketflow.functions.ipv4 import ipv4_canonical, ipv4_number
 from basketflow.functions.text import strip_ctl
 from basketflow.operators import geo, lines, sketches
 from basketflow.plans import breakdowns, maintenance, reports, runner
 from basketflow.plans.dimension import geo_dimension
-from basketflow.session import checkpoint_root, work_dir
+from basketflow.session import work_dir
 from basketflow.sinks import files as sinks
-from basketflow.sources import landing, tables
+from basketflow.sources import landing, tables, versions
 from basketflow.sources.tables import remove_own, rename
 from basketflow.streaming import ingest
 from basketflow.streaming.runs import (
@@ -32,6 +32,7 @@ from basketflow.streaming.runs import (
     stream_dedup_ingest,
     stream_hourly_counts,
     stream_ingest,
+    stream_late_line_report,
     stream_rejects,
     stream_top_categories,
     stream_windowed_counts_watermarked,
@@ -341,54 +342,83 @@ def export_directory(spark: SparkSession, data_dir: str, path: str | None = None
 # Landing maintenance and streaming installments.
 
 
-def rebuild_day_partition(spark: SparkSession, data_dir: str, root: str, day: date,
-                          table: str = "landed_lines") -> DataFrame:
+def rebuild_day_partition(spark: SparkSession, data_dir: str, root: str, day: date) -> DataFrame:
     """Replace event ``day`` of the landing area at ``root`` from the raw
     lines; the whole landed table read back from its root."""
-    maintenance.declare_landing(spark, table, root)
-    maintenance.rebuild_day(spark, tables.event_lines(spark, data_dir), table, day)
-    return spark.read.parquet(root).select("line", "year", "month", "day")
+    maintenance.rebuild_day(spark, tables.event_lines(spark, data_dir), root, day)
+    return landed_lines(spark, root).select("line", "year", "month", "day")
 
 
 def compact_day_files(spark: SparkSession, root: str, target_rows: int = 1_000_000) -> DataFrame:
     """Rewrite every day of the landing area at ``root`` into fewer files;
     per day the rows after the job and the file counts before and after."""
-    # One row per day, saved to the checkpoint folder before the files change.
-    checkpoint_root(spark)
-    before = maintenance.day_file_stats(spark.read.parquet(root)).select(
-        *maintenance.DAY, F.col("files").alias("files_before")
-    ).checkpoint(eager=True)
+    # Both read the files of their own version, which stay.
+    before = maintenance.day_file_stats(landed_lines(spark, root))
     maintenance.compact_days(spark, root, target_rows)
-    after = maintenance.day_file_stats(spark.read.parquet(root))
-    return after.join(before, maintenance.DAY, "full").select(
-        *maintenance.DAY,
-        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("files_before", F.lit(0)).cast("bigint").alias("files_before"),
-        F.coalesce("files", F.lit(0)).cast("bigint").alias("files_after"),
+    after = maintenance.day_file_stats(landed_lines(spark, root))
+    return after.select(*maintenance.DAY, "rows", F.col("files").alias("files_after")).join(
+        before.select(*maintenance.DAY, F.col("files").alias("files_before")), maintenance.DAY
+    ).select(*maintenance.DAY, "rows", "files_before", "files_after")
+
+
+def land_and_tidy(spark: SparkSession, source_dir: str, landing: str, quarantine: str, label: str) -> None:
+    """Land what ``source_dir`` holds now, rebuild the newest landed day from the
+    raw lines there, compact all days, and keep that state as version ``label``."""
+    ingest_installment(spark, source_dir, landing, quarantine)
+    newest = landed_lines(spark, landing).agg(F.max(F.make_date("year", "month", "day"))).first()[0]
+    if newest:
+        maintenance.rebuild_day(spark, tables.event_lines(spark, source_dir), landing, newest)
+        maintenance.compact_days(spark, landing)
+    versions.publish(spark, landing, label=label)
+
+
+def landing_history(spark: SparkSession, landing: str) -> DataFrame:
+    """Lines and bytes per landed day in every kept version, named by its date."""
+    return maintenance.landing_history(spark, landing).select(
+        F.col("label").cast("date").alias("as_of"), *maintenance.DAY, "rows", "bytes"
     )
 
 
+def erase_buyer_lines(spark: SparkSession, landing: str, quarantine: str, addresses: list[str]) -> DataFrame:
+    """Erase all raw lines that hold one of the IPv4 ``addresses`` from the
+    landing area and the quarantine; the lines left in either, those of the
+    quarantine without a day."""
+    asked = spark.createDataFrame([(a,) for a in addresses], "ip string").select(ipv4_number("ip")).collect()
+    if numbers := [row[0] for row in asked if row[0] is not None]:
+        maintenance.erase_lines(spark, landing, ingest.LANDED_SCHEMA, numbers, maintenance.DAY, ingest.ROLL)
+        maintenance.erase_lines(spark, quarantine, ingest.REJECT_SCHEMA, numbers, [], [])
+    landed = landed_lines(spark, landing).select("line", *maintenance.DAY)
+    return landed.unionByName(ingest.read_rejects(spark, quarantine).select("line"), allowMissingColumns=True)
+
+
+def most_frequent_address(spark: SparkSession, data_dir: str) -> list[str]:
+    """The IPv4 address that most raw lines hold (none without any)."""
+    number = maintenance.most_frequent_address(tables.event_lines(spark, data_dir))
+    return [".".join(str(n >> shift & 255) for shift in (24, 16, 8, 0)) for n in number]
+
+
 def ingest_installment(spark: SparkSession, source_dir: str, landing_root: str,
-                       quarantine: str, max_records_per_file: int | None = None,
-                       max_files_per_trigger: int | None = tables.DEFAULT_FILES_PER_TRIGGER) -> None:
+                       quarantine: str, max_rows_per_file: int | None = None,
+                       max_bytes_per_file: int | None = None,
+                       max_bytes_per_trigger: int | None = None) -> None:
     """Run the ingest stream over what ``source_dir`` holds now, continuing
     from the checkpoints of earlier runs into the same folders."""
     from basketflow.streaming.runs import land
 
-    land(spark, tables.line_stream(spark, source_dir, max_files_per_trigger), landing_root,
-         quarantine, max_records_per_file=max_records_per_file)
+    land(spark, tables.line_stream(spark, source_dir, max_bytes_per_trigger=max_bytes_per_trigger),
+         landing_root, quarantine, max_rows_per_file=max_rows_per_file, max_bytes_per_file=max_bytes_per_file)
 
 
 def landed_lines(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The landed table of an ingest stream, read through its commit log."""
+    """The landed lines of an ingest stream in their current version."""
     return ingest.read_landed(spark, landing_root)
 
 
-def file_rolling_report(spark: SparkSession, landing_root: str, max_rows: int) -> DataFrame:
-    """Per landed day: rows, data files, and whether every file keeps the cap."""
-    stats = maintenance.day_file_stats(landed_lines(spark, landing_root))
-    return stats.select(
-        *maintenance.DAY, "rows", "files", (F.col("max_rows") <= max_rows).alias("within_cap")
+def file_rolling_report(spark: SparkSession, landing_root: str, max_rows: int, max_bytes: int) -> DataFrame:
+    """Per landed day: rows, data files, and whether every file keeps both bounds."""
+    within = (F.col("max_rows") <= max_rows) & (F.col("max_bytes") <= max_bytes)
+    return maintenance.day_file_stats(landed_lines(spark, landing_root)).select(
+        *maintenance.DAY, "rows", "files", within.alias("within_cap")
     )
 
 

@@ -161,73 +161,47 @@ def dedup_redelivered(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["seq"]).select("seq", "received_at", "line")
 
 
-def late_line_report(lines: DataFrame) -> DataFrame:
-    """Per event day: accepted lines, lines that arrived late, and the
-    largest arrival delay in hours.
-
-    A line is late when an earlier delivery (smaller ``seq``) carried a later
-    event day.  Rather than comparing lines pairwise, the running maximum of
-    the event day in delivery order is computed with a distributed prefix
-    scan: each ``seq`` range (a block) takes its own maximum, a small per-block
-    table gives each block the maximum of all earlier blocks, and a window
-    within each block finishes the scan.  Blocks are ranges of ``seq``, so no
-    task ever holds more than one block of lines.
-    """
+def accepted_times(lines: DataFrame) -> DataFrame:
+    """``event_day, seq, delay_hours`` of every accepted line; the delay from
+    event time to arrival is NULL unless positive."""
     staged = split_lines(lines.select("seq", "received_at", "line"))
-    ts = F.col("_event_ts")
-    accepted = staged.where(
-        ~F.col("_blank") & (F.col("_nfields") >= 3) & ts.isNotNull()
-    ).select(
+    # Both times are zone-free wall clock, so the difference needs no zone.
+    delay = F.timestamp_diff("MICROSECOND", F.col("_event_ts"), F.col("received_at"))
+    landed = ~F.col("_blank") & (F.col("_nfields") >= 3) & F.col("_event_ts").isNotNull()
+    return staged.where(landed).select(
+        F.to_date("_event_ts").alias("event_day"),
         "seq",
-        "received_at",
-        F.year(ts).alias("year"),
-        F.month(ts).alias("month"),
-        F.dayofmonth(ts).alias("day"),
-        F.to_date(ts).alias("_event_day"),
-        ts.alias("_event_ts"),
-    )
-    return late_flags(accepted).groupBy("year", "month", "day").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("_late"), 1)).alias("late_lines"),
-        F.max(
-            F.when(
-                F.col("_delay_s") > 0, F.col("_delay_s") / F.lit(3600.0)
-            )
-        ).alias("max_delay_hours"),
+        F.when(delay > 0, delay / F.lit(1_000_000.0) / F.lit(3600.0)).alias("delay_hours"),
     )
 
 
-# Delivery numbers per block of the prefix scan in late_flags.
-SEQ_BLOCK = 1 << 20
+def with_threshold(days: DataFrame) -> DataFrame:
+    """``days`` (one row per event day, with its ``first_seq``) with
+    ``threshold``, the smallest delivery number of all later days."""
+    later = Window.orderBy(F.desc("event_day")).rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumn("threshold", F.min("first_seq").over(later))
 
 
-def late_flags(accepted: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
-    """Add ``_late`` (an earlier seq had a strictly later ``_event_day``) and
-    ``_delay_s`` (arrival minus event time, seconds) to accepted lines."""
-    blocked = accepted.withColumn("_block", F.floor(F.col("seq") / F.lit(block)))
-    per_block = blocked.groupBy("_block").agg(F.max("_event_day").alias("_block_max"))
-    # One row per block of delivery numbers: small however long the stream is.
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_block.select(
-        "_block", F.max("_block_max").over(earlier).alias("_before_block")
-    )
-    # Within a block, the maximum over strictly smaller seq.  Rows with equal
-    # seq are copies of one delivery, so a range frame ending before the
-    # current seq value excludes them all.
-    in_block = Window.partitionBy("_block").orderBy("seq").rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    # A plain join: the window below partitions by _block as well, so a
-    # shuffled join on _block is reused by it, and AQE broadcasts the block
-    # table when it turns out small.
-    scanned = blocked.join(carried, "_block", "left").withColumn(
-        "_before", F.greatest(F.max("_event_day").over(in_block), F.col("_before_block"))
-    )
-    # Both times are zone-free wall clock, so the difference needs no zone.
-    delay = F.timestamp_diff("MICROSECOND", F.col("_event_ts"), F.col("received_at"))
-    return scanned.withColumns(
-        {
-            "_late": F.coalesce(F.col("_before") > F.col("_event_day"), F.lit(False)),
-            "_delay_s": delay / F.lit(1_000_000.0),
-        }
+def by_event_day(report: DataFrame) -> DataFrame:
+    """The columns of the late-line report."""
+    parts = [part("event_day").alias(name) for name, part in (("year", F.year), ("month", F.month), ("day", F.day))]
+    return report.select(*parts, "lines", "late_lines", "max_delay_hours")
+
+
+def late_line_report(lines: DataFrame) -> DataFrame:
+    """Per event day: accepted lines, lines that arrived late, and the
+    largest arrival delay in hours.
+
+    A line is late when an earlier delivery (smaller ``seq``) carried a later
+    event day, that is when its ``seq`` is above the smallest one of all later
+    days.  That threshold is one number per event day, so no line is shuffled.
+    """
+    accepted = accepted_times(lines)
+    days = with_threshold(accepted.groupBy("event_day").agg(F.min("seq").alias("first_seq")))
+    # One row per event day.
+    counted = accepted.join(F.broadcast(days), "event_day").groupBy("event_day").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("seq") > F.col("threshold")).alias("late_lines"),
+        F.max("delay_hours").alias("max_delay_hours"),
     )
+    return by_event_day(counted)

@@ -7,6 +7,9 @@ chunks and filters reach the scan as pushed predicates.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -104,9 +107,46 @@ def find_dirs(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.globStatus(p) or [] if s.isDirectory())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the visible files directly inside ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    names = (s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+    return sorted(n for n in names if not n.startswith((".", "_")))
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
     p, fs = _hadoop_path(spark, path)
-    return fs.exists(p)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file in one step, complete or not at all; False, and no
+    change, if ``path`` exists."""
+    target, fs = _hadoop_path(spark, path)
+    hidden, _ = _hadoop_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(hidden)
+    stream.write(text.encode())
+    stream.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    # Unlike FileSystem.rename, this one never replaces a file.
+    files = hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    no_options = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(hidden), fs.makeQualified(target), no_options)
+    except Py4JJavaError as error:
+        fs.delete(hidden, False)
+        if fs.exists(target):
+            return False
+        raise error
+    return True
 
 
 def count_data_files(spark: SparkSession, path: str) -> int:
@@ -129,16 +169,21 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def line_stream(spark: SparkSession, data_dir: str,
-                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER):
+                max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
+                max_bytes_per_trigger: int | None = None):
     """The ``event_lines`` table as a stream of ``(seq, received_at, line)``.
 
     A table stored as a folder of files is streamed file by file; a table
     stored as one file is streamed from its folder with a file-name filter.
-    ``max_files_per_trigger`` bounds the input of each micro-batch.
+    ``max_bytes_per_trigger`` bounds the input of each
+    micro-batch, or else ``max_files_per_trigger`` does; a single larger file is
+    a batch of its own.
     """
     path = f"{data_dir.rstrip('/')}/event_lines.parquet"
     reader = spark.readStream.schema(EVENT_LINE_SCHEMA)
-    if max_files_per_trigger:
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    elif max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if is_file(spark, path):
         return reader.option("pathGlobFilter", "event_lines.parquet").parquet(data_dir)

@@ -1,34 +1,37 @@
 """Structured Streaming ingest of raw purchase lines.
 
 The ingest stream drops blank lines, tags every other line with the year,
-month and day of its event date and lands it with the file sink, partitioned
-by ``year``/``month``/``day``.  Lines that cannot be dated go to a separate
-quarantine stream.  Both are file sinks with their own checkpoints: the sink's
-commit log (``_spark_metadata``) makes each micro-batch visible exactly once,
-so a stop and restart from the checkpoint neither loses nor repeats lines, and
-a reader of the landing root (not a file glob) never sees the files of an
-unfinished batch.  Late lines simply land in the directory of their own day.
+month and day of its event date and lands it in a versioned area, in a folder per
+event day.  Lines that cannot be dated go to a quarantine of the same kind.  Each
+micro-batch becomes visible with the next version, exactly once: a restart from
+the checkpoint replays at most the last batch, which the version then already
+has.  Late lines simply land in the folder of their own day.  As days are rebuilt
+and compacted through versions too, that works while the stream runs.
 
 Running aggregates (counts, spend, top categories, distinct estimates) are
 streaming aggregations in complete mode whose state is one row per group; each
-micro-batch replaces a small result table through ``foreachBatch`` with an
-overwrite, which is idempotent when a batch is replayed after a failure.
+micro-batch publishes the full result as the next version of a small table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketflow.operators import lines as L
+from basketflow.sources import versions
 
 LANDED_COLUMNS = ["seq", "received_at", "line"]
 PARTITION_COLUMNS = ["year", "month", "day"]
-
+# Number of a file that was closed at its bounds; 0 throughout without bounds.
+ROLL = ["roll"]
+LANDED_SCHEMA = "seq long, received_at timestamp_ntz, line string, year int, month int, day int, roll long"
+REJECT_SCHEMA = "seq long, line string, reason string"
 
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,38 +63,69 @@ def tagged_lines(stream: DataFrame) -> DataFrame:
     return L.tag_event_day(stream)
 
 
+def with_roll(lines: DataFrame, max_rows: int | None, max_bytes: int | None) -> DataFrame:
+    """``lines`` with ``roll``, the number of the file of its day that a line goes
+    to: a file ends before it would hold more than ``max_rows`` lines or
+    ``max_bytes`` bytes, line ends included.  A longer line has a file of its own.
+
+    Each task numbers the files of its own lines.  Only the lengths leave the JVM.
+    """
+    if not max_bytes:
+        return lines.withColumn("roll", F.lit(0).cast("long"))
+
+    @F.pandas_udf("long")
+    def number(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        last: dict[str, tuple[int, int, int]] = {}
+        for days, sizes in batches:
+            rolls = []
+            for day, size in zip(days, sizes):
+                roll, rows, held = last.get(day, (0, 0, 0))
+                if rows and (rows == max_rows or held + size > max_bytes):
+                    roll, rows, held = roll + 1, 0, 0
+                last[day] = roll, rows + 1, held + size
+                rolls.append(roll)
+            yield pd.Series(rolls, dtype="int64")
+
+    return lines.withColumn("roll", number(F.concat_ws("-", *PARTITION_COLUMNS), F.octet_length("line") + 1))
+
+
+def write_days(lines: DataFrame, landing: str, max_rows: int | None = None, max_bytes: int | None = None) -> list[str]:
+    """Write landed lines to new day folders, which the caller publishes."""
+    rolled = with_roll(lines.select(*LANDED_COLUMNS, *PARTITION_COLUMNS), max_rows, max_bytes)
+    return versions.write(rolled, landing, PARTITION_COLUMNS, ROLL, max_rows or 0)
+
+
 def start_landing(
     stream: DataFrame,
     landing: str,
     checkpoint: str,
-    max_records_per_file: int | None = None,
+    max_rows_per_file: int | None = None,
+    max_bytes_per_file: int | None = None,
     dedup: bool = False,
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream that lands accepted lines under ``landing``,
-    partitioned by year, month and day, as Parquet (the line text is kept
-    byte for byte, carriage returns included).
+    """Start the stream that lands accepted lines in the versioned area
+    ``landing`` by year, month and day, as Parquet (the line text is kept byte
+    for byte, carriage returns included).
 
-    ``max_records_per_file`` caps the lines of every written file.  With
-    ``dedup`` only the first delivery of each ``seq`` is landed; the seen
+    ``max_rows_per_file`` and ``max_bytes_per_file`` bound every written file.
+    With ``dedup`` only the first delivery of each ``seq`` is landed; the seen
     delivery numbers are kept in the checkpointed state store.
     """
     accepted = tagged_lines(stream).where(F.col("reason").isNull())
     if dedup:
         use_disk_state(stream.sparkSession)
         accepted = accepted.dropDuplicates(["seq"])
-    out = accepted.select(*LANDED_COLUMNS, *PARTITION_COLUMNS)
-    writer = (
-        out.writeStream.format("parquet")
-        .option("path", landing)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy(*PARTITION_COLUMNS)
-        .outputMode("append")
-    )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        mark = (checkpoint, batch_id)
+        if not versions.has_batch(batch.sparkSession, landing, mark):
+            added = write_days(batch, landing, max_rows_per_file, max_bytes_per_file)
+            versions.publish(batch.sparkSession, landing, added, batch=mark)
+
+    writer = accepted.writeStream.option("checkpointLocation", checkpoint).foreachBatch(land)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, available_now, processing_time).start()
@@ -106,23 +140,25 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Start the stream that keeps non-blank lines that cannot be dated, with
     ``seq``, the raw ``line`` and the ``reason`` ('short' or 'bad_date')."""
-    rejected = tagged_lines(stream).where(F.col("reason").isNotNull())
-    writer = (
-        rejected.select("seq", "line", "reason")
-        .writeStream.format("parquet")
-        .option("path", quarantine)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    rejected = tagged_lines(stream).where(F.col("reason").isNotNull()).select("seq", "line", "reason")
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        mark = (checkpoint, batch_id)
+        if not versions.has_batch(batch.sparkSession, quarantine, mark):
+            versions.publish(batch.sparkSession, quarantine, versions.write(batch, quarantine), batch=mark)
+
+    writer = rejected.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed table read from its root: the file sink's commit log lists
-    exactly the committed files, and the day directories become columns.  It
-    is empty while no line has been accepted."""
-    schema = "seq long, received_at timestamp_ntz, line string, year int, month int, day int"
-    return spark.read.schema(schema).parquet(landing)
+    """The landed lines of the current version, with their event day."""
+    return versions.read(spark, landing, LANDED_SCHEMA)
+
+
+def read_rejects(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined lines of the current version."""
+    return versions.read(spark, quarantine, REJECT_SCHEMA)
 
 
 def start_running_result(
@@ -137,14 +173,13 @@ def start_running_result(
     """Maintain ``aggregate(stream)`` as a running result in complete mode.
 
     After every micro-batch the full, current result (optionally passed
-    through ``finish``, such as a top-k) replaces the Parquet table at
+    through ``finish``, such as a top-k) is published as the next version of
     ``result_path``.  State is one row per group of the aggregate.
     """
     running = aggregate(stream)
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        current = finish(batch) if finish else batch
-        current.write.mode("overwrite").parquet(result_path)
+        versions.replace_all(finish(batch) if finish else batch, result_path, (checkpoint, batch_id))
 
     writer = (
         running.writeStream.outputMode("complete")

@@ -22,8 +22,8 @@ from basketflow.operators.ranking import top_k
 from basketflow.operators.sketches import countable
 from basketflow.plans.dimension import geo_dimension
 from basketflow.session import work_dir
-from basketflow.sources import tables
-from basketflow.streaming import ingest
+from basketflow.sources import tables, versions
+from basketflow.streaming import ingest, late_lines
 
 # Size of the running distinct-address sketch (HLL, 2^14 registers, about
 # 0.8% relative standard error); the state per category is fixed whatever the
@@ -43,7 +43,8 @@ def land(
     landing: str | None = None,
     quarantine: str | None = None,
     dedup: bool = False,
-    max_records_per_file: int | None = None,
+    max_rows_per_file: int | None = None,
+    max_bytes_per_file: int | None = None,
 ) -> tuple[str, str]:
     """Run the ingest stream (landing plus quarantine) over ``source`` until
     it has caught up; return ``(landing, quarantine)`` folders."""
@@ -51,8 +52,7 @@ def land(
     landing = landing or f"{base}/landed"
     quarantine = quarantine or f"{base}/rejects"
     landed = ingest.start_landing(
-        source, landing, f"{landing}/_checkpoint", max_records_per_file=max_records_per_file,
-        dedup=dedup,
+        source, landing, f"{landing}/_checkpoint", max_rows_per_file, max_bytes_per_file, dedup
     )
     rejected = ingest.start_quarantine(source, quarantine, f"{quarantine}/_checkpoint")
     _run(landed)
@@ -69,7 +69,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the ingest stream: undatable non-blank lines."""
     _, quarantine = land(spark, tables.line_stream(spark, data_dir))
-    return spark.read.schema("seq long, line string, reason string").parquet(quarantine)
+    return ingest.read_rejects(spark, quarantine).drop("commit")
 
 
 def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,11 @@ def stream_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_landed(spark, landing).select("seq", "line", "year", "month", "day")
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a running result."""
+    return spark.read.parquet(*[f"{path}/files/{folder}" for folder in versions.latest(spark, path).folders])
+
+
 def running_result(spark: SparkSession, source: DataFrame, aggregate, finish=None) -> DataFrame:
     """Maintain ``aggregate(source)`` as a running result and return its
     final state."""
@@ -87,7 +92,7 @@ def running_result(spark: SparkSession, source: DataFrame, aggregate, finish=Non
         source, aggregate, f"{base}/result", f"{base}/_checkpoint", finish
     )
     _run(query)
-    return spark.read.parquet(f"{base}/result")
+    return read_result(spark, f"{base}/result")
 
 
 def _accepted(stream: DataFrame) -> DataFrame:
@@ -206,3 +211,10 @@ def stream_windowed_counts_watermarked(
     )
     _run(query)
     return spark.read.parquet(f"{base}/out")
+
+
+def stream_late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and late lines per event day, kept up to date after every batch."""
+    base = work_dir(spark, "late-lines")
+    _run(late_lines.start_late_line_report(tables.line_stream(spark, data_dir), base, f"{base}/_checkpoint"))
+    return late_lines.read_report(spark, base)

@@ -28,10 +28,17 @@ def test_ingest_lands_every_accepted_line_in_its_day(spark, tiny):
 def test_ingest_and_rejects_partition_the_non_blank_lines(spark, tiny):
     rejects = jobs.stream_rejects(spark, tiny)
     tagged = jobs.date_partitions(spark, tiny).where(F.col("year").isNull())
-    assert rejects.count() == tagged.count()
+    same(rejects.select("seq", "line"), tagged.select("seq", "line"))
+    fields = F.size(F.split("line", ","))
+    assert rejects.where((F.col("reason") == "short") != (fields < 3)).count() == 0
     assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"short", "bad_date"}
 
 
+def test_daily_counts_equal_batch(spark, tiny):
+    days = jobs.date_partitions(spark, tiny).where("year IS NOT NULL").groupBy("year", "month", "day").count()
+    same(jobs.stream_daily_counts(spark, tiny), days.withColumnRenamed("count", "cnt"))
+
+
 def test_dedup_ingest_keeps_one_row_per_seq(spark, tiny):
     landed = jobs.stream_dedup_ingest(spark, tiny)
     tagged = jobs.date_partitions(spark, tiny).where(F.col("year").isNotNull())
