@@ -85,6 +85,12 @@ def buyer_address(col: Column | str) -> Column:
     return F.coalesce(ipv4_canonical(s), s)
 
 
+def ipv4_text(number: Column | str) -> Column:
+    """Dotted form of an address number."""
+    n = _col(number)
+    return F.concat_ws(".", *[F.shiftright(n, shift).bitwiseAND(255).cast("string") for shift in (24, 16, 8, 0)])
+
+
 def _parts_number(parts: Column) -> tuple[Column, Column]:
     """``(in_range, number)`` of a four-element array of octet texts."""
     octets = [F.get(parts, i).try_cast("int") for i in range(4)]

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from basketflow.functions.getcountry import register_getcountry
 from basketflow.functions.ipv4 import ipv4_canonical, ipv4_number
 from basketflow.functions.text import strip_ctl
-from basketflow.operators import geo, lines, sketches
-from basketflow.plans import breakdowns, maintenance, reports, runner
+from basketflow.operators import geo, lines, networks, sketches
+from basketflow.plans import baskets, breakdowns, buyers, maintenance, reports, runner
 from basketflow.plans.dimension import geo_dimension
-from basketflow.session import work_dir
+from basketflow.session import stored, work_dir
 from basketflow.sinks import files as sinks
 from basketflow.sources import landing, tables, versions
 from basketflow.sources.tables import remove_own, rename
@@ -176,6 +176,28 @@ def top_categories_for_days(
     return breakdowns.top_categories_for_days(tables.purchases(spark, data_dir), first_day, last_day)
 
 
+products_bought_together = _purchases_only(baskets.products_bought_together)
+buyer_sessions = _purchases_only(buyers.buyer_sessions)
+buyer_retention = _purchases_only(buyers.buyer_retention)
+rolling_distinct_buyers = _purchases_only(buyers.rolling_distinct_buyers)
+category_buyer_overlap = _purchases_only(buyers.category_buyer_overlap)
+heavy_address_prefixes = _purchases_only(networks.heavy_address_prefixes)
+
+
+def geo_update_impact(spark: SparkSession, data_dir: str, blocks_in_use: DataFrame) -> DataFrame:
+    """Purchases and spend that would change country if the stored block table
+    replaced ``blocks_in_use``."""
+    locations = geo_dimension(spark, data_dir).locations
+    # Prepared once: the size check and the join both read it.
+    changes = stored(geo.country_changes(blocks_in_use, tables.blocks(spark, data_dir), locations), "country-changes")
+    return breakdowns.geo_update_impact(tables.purchases(spark, data_dir), changes)
+
+
+def cidr_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged address ranges and the gaps between them as CIDR blocks."""
+    return networks.cidr_blocks(networks.with_gaps(geo_ranges_merged(spark, data_dir)))
+
+
 # Raw line jobs (batch).
 
 
@@ -436,6 +458,22 @@ def ingest_and_report(spark: SparkSession, data_dir: str, output_root: str | Non
     return runner.run_reports(spark, purchases, lambda: geo_dimension(spark, data_dir), f"{base}/reports")
 
 
+def publish_days_and_report(spark: SparkSession, data_dir: str, landing_root: str, table: str) -> DataFrame:
+    """Publish the landed days of ``landing_root`` one by one, in calendar order,
+    as partitions of the purchase table ``table``, and run the SQL reports over
+    that table after each; their rows, with the day last published as ``as_of``."""
+    dim = geo_dimension(spark, data_dir)
+    register_getcountry(spark, dim.ranges, dim.locations.select("geoname", "country_name"))
+    landing.declare_purchase_table(spark, table, landing_root)
+    target = work_dir(spark, "reports-by-day")
+    for day in sorted(tables.day_dirs(spark, landing_root), key=lambda d: [int(part) for part in d]):
+        landing.add_day_partitions(spark, table, landing_root, [day])
+        name = "-".join(day)
+        runner.sql_report_frames(spark, table).withColumn("as_of", F.lit(name)).write.mode("append").parquet(target)
+    columns = ["as_of", "report", "category", "product", "country", "value"]
+    return spark.read.parquet(target).select(*columns)
+
+
 # Geolocation tables loaded from delimited files.
 
 GEO_TABLES = {

@@ -304,3 +304,35 @@ def geo_coverage_by_country(ranges: DataFrame, locations: DataFrame) -> DataFram
         F.count(F.lit(1)).alias("blocks"),
         F.sum(F.col("hi") - F.col("lo")).alias("addresses"),
     ).withColumn("share", F.col("addresses").cast("double") / F.lit(float(2**32)))
+
+
+def country_changes(old: DataFrame, new: DataFrame, locations: DataFrame) -> DataFrame:
+    """``lo, hi, old_country, new_country``: the address ranges whose country
+    differs between two editions of the block table.
+
+    The ranges of both editions are cut at the edges of address buckets.  Within a
+    bucket every start and end of a range is one point, and one sweep in address
+    order carries both editions' countries from point to point.
+    """
+    points = None
+    for name, blocks in (("old_country", old), ("new_country", new)):
+        named = attach_location(geo_ranges(blocks), locations, "geoname", "_country")
+        cut = bucketed_ranges(named.select("lo", "hi", "_country")).select(
+            "_rbucket",
+            "_country",
+            F.greatest("lo", F.shiftleft("_rbucket", DEFAULT_BUCKET_BITS)).alias("lo"),
+            F.least("hi", F.shiftleft(F.col("_rbucket") + 1, DEFAULT_BUCKET_BITS)).alias("hi"),
+        )
+        starts = cut.select("_rbucket", F.col("lo").alias("at"), F.col("_country").alias(name), F.lit(1).alias("_order"))
+        ends = cut.select("_rbucket", F.col("hi").alias("at"), F.lit(NO_MATCH).alias(name), F.lit(0).alias("_order"))
+        edition = starts.unionByName(ends).groupBy("_rbucket", "at").agg(F.max_by(name, "_order").alias(name))
+        points = edition if points is None else points.unionByName(edition, allowMissingColumns=True)
+    merged = points.groupBy("_rbucket", "at").agg(F.max("old_country").alias("_o"), F.max("new_country").alias("_n"))
+    order = Window.partitionBy("_rbucket").orderBy("at")
+    swept = merged.select(
+        F.col("at").alias("lo"),
+        F.lead("at").over(order).alias("hi"),
+        F.coalesce(F.last("_o", True).over(order), F.lit(NO_MATCH)).alias("old_country"),
+        F.coalesce(F.last("_n", True).over(order), F.lit(NO_MATCH)).alias("new_country"),
+    )
+    return swept.where(F.col("hi").isNotNull() & (F.col("old_country") != F.col("new_country")))

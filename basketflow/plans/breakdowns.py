@@ -470,3 +470,13 @@ def category_daily_trend(purchases: DataFrame) -> DataFrame:
         "dateval", "category", "purchases", prev.alias("previous_day"),
         (F.col("purchases") - prev).alias("change"),
     )
+
+
+def geo_update_impact(purchases: DataFrame, changes: DataFrame) -> DataFrame:
+    """Purchases and spend per pair of countries that they move between;
+    ``changes`` are the ranges of ``geo.country_changes``."""
+    facts = with_ipv4_number(purchases.select("ip", "price"), "ip", "_number")
+    moved = geo.join_ranges(facts, F.col("_number"), changes).where(F.col("old_country").isNotNull())
+    return moved.groupBy("old_country", "new_country").agg(
+        F.count(F.lit(1)).alias("purchases"), from_cents(_cents()).alias("spend")
+    )
