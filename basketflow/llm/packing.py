@@ -220,6 +220,8 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str, capacity: int = SEQUENC
                 [pa.array(c, t) for c, t in zip(columns, types)],
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
+        # The worker goes on to other tasks, which need its memory.
+        ids.clear()
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(

@@ -106,7 +106,7 @@ def base_spans(line: str) -> list[Span]:
 _SIZES = [7, 5, 6, 2]
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=50_000)
 def word_shape(word: str) -> tuple[int, ...]:
     """Features of a word: how many digits and letters it has, its telling
     character, and whether it is a long hexadecimal string."""
@@ -134,8 +134,23 @@ _WORD = re.compile(r"\S+")
 _EDGES = "\"'#$%&*!,.;:|<>[]{}"
 
 
+# Characters that are looked at together; a longer text is a group of its own.
+GROUP_CHARS = 500_000
+
+
 def find_spans(texts: list[str | None], model: ChainModel) -> list[tuple[list[Span], list[Span]]]:
     """For every text its pattern matches, and what the model adds to them."""
+    found, group, held = [], [], 0
+    for text in texts:
+        if group and held + len(text or "") > GROUP_CHARS:
+            found += _spans_of_group(group, model)
+            group, held = [], 0
+        group.append(text)
+        held += len(text or "")
+    return found + _spans_of_group(group, model)
+
+
+def _spans_of_group(texts: list[str | None], model: ChainModel) -> list[tuple[list[Span], list[Span]]]:
     found: list[tuple[list[Span], list[Span]]] = [([], []) for _ in texts]
     lines = []
     for i, text in enumerate(texts):

@@ -3,13 +3,17 @@
 Texts in natural language repeat most of their words, so each task keeps the
 ids of the words it has met, as packed little-endian unsigned 32-bit integers.
 A text's ids are then one ``bytes.join``; only new words reach the tokenizer.
+Strings that the vocabulary lists as added tokens have one id each.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -18,12 +22,25 @@ from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The same vocabulary in the format that also lists its added tokens.
+DESCRIPTION = "byte_bpe_50k.json"
 
 # The split rule that belongs to the vocabulary.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Words kept per Python worker; beyond it the memory starts anew.
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
+
+
+def added_tokens(path: str) -> dict[str, bytes]:
+    """The packed id of each string that a tokenizer description adds to its
+    vocabulary, the longest first; only that list of the file is parsed."""
+    with open(path, encoding="utf-8") as file:
+        text = file.read()
+    start = text.index("[", text.index('"added_tokens"'))
+    listed, _ = json.JSONDecoder().raw_decode(text, start)
+    ids = {token["content"]: array("I", [token["id"]]).tobytes() for token in listed}
+    return dict(sorted(ids.items(), key=lambda item: -len(item[0])))
 
 
 class _MixedSpace(Exception):
@@ -36,7 +53,7 @@ class TokenIds(dict):
 
     A text is cut before each single space between two visible characters,
     where the split rule always ends a token; texts with other runs of white
-    space are encoded whole.  Strings of special tokens count as ordinary text.
+    space are encoded whole.
     """
 
     def __init__(self, tokenizer_dir: str):
@@ -46,6 +63,8 @@ class TokenIds(dict):
         self._encoding = tiktoken.Encoding(
             "byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}
         )
+        self._added = added_tokens(os.path.join(tokenizer_dir, DESCRIPTION))
+        self._added_strings = re.compile(f"({'|'.join(map(re.escape, self._added))})") if self._added else None
 
     def _encode(self, text: str) -> bytes:
         return array("I", self._encoding.encode_ordinary(text)).tobytes()
@@ -69,6 +88,14 @@ class TokenIds(dict):
 
     def of(self, text: str | None) -> bytes:
         """The packed ids of a text; none for a NULL or empty one."""
+        if not text:
+            return b""
+        if self._added_strings and self._added_strings.search(text):
+            parts = self._added_strings.split(text)
+            return b"".join(self._added[part] if i % 2 else self._of(part) for i, part in enumerate(parts))
+        return self._of(text)
+
+    def _of(self, text: str) -> bytes:
         if not text:
             return b""
         if len(self) > MAX_WORDS:
@@ -84,7 +111,7 @@ class TokenIds(dict):
 
 @lru_cache(maxsize=1)
 def token_ids(tokenizer_dir: str) -> TokenIds:
-    """One ``TokenIds`` per Python worker, so that its words last over tasks."""
+    """One ``TokenIds`` per Python worker, so that tasks share the vocabulary."""
     return TokenIds(tokenizer_dir)
 
 
@@ -92,8 +119,11 @@ def token_count(text: Column | str, tokenizer_dir: str) -> Column:
     """Number of ids of a text column, 0 for NULL or empty texts."""
 
     @pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ids = token_ids(tokenizer_dir)
-        return pd.Series([len(ids.of(text)) // 4 for text in texts], dtype="int64")
+        for texts in batches:
+            yield pd.Series([len(ids.of(text)) // 4 for text in texts], dtype="int64")
+        # The worker goes on to other tasks, which need its memory.
+        ids.clear()
 
     return count(text)
