@@ -7,10 +7,11 @@ smallest density is what a content element must reach.  An article or main
 element on that path is the article.  Without one, it is the smallest element
 that holds the densest subtree and all other running text, less its menus.
 
-Elements that never hold article text (menus, headers of the page, forms,
-scripts and so on) are left out before densities are computed.  Names such as
-"comments" or "sidebar" only make an element suspect: it is left out if its
-text is also thin, and stays if it holds the article or one of its headings.
+Elements that never hold article text (menus, headers of the page, scripts and so
+on) are left out before densities are computed.  Reader comments and forms go
+whole, unless they are only a wrapper around the article.  Names such as "sidebar"
+or "related" merely make an element suspect: it is left out if its text is also
+thin, and stays if it holds the article or one of its headings.
 """
 
 from __future__ import annotations
@@ -34,16 +35,15 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 
 # Elements whose content is text up to their own end tag.
-RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math"}
+RAW_TEXT = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements that never hold article text.
-NOT_CONTENT = {
-    "aside", "audio", "button", "canvas", "datalist", "dialog", "fieldset", "footer", "form", "head",
-    "label", "menu", "nav", "object", "select", "video",
-}
+# Elements that never hold article text: blocks, and those that stand within a line.
+LEFT_OUT_BLOCKS = {"aside", "dialog", "footer", "head", "menu", "nav"}
+NOT_CONTENT = LEFT_OUT_BLOCKS | {"audio", "canvas", "datalist", "object", "select", "video"}
+FORMS = {"form", "fieldset"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
-    "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li",
+    "fieldset", "figcaption", "figure", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "html", "li",
     "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -56,6 +56,12 @@ BOILERPLATE = re.compile(
     r"reviews?|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# A class or id of reader comments.
+COMMENTS = re.compile(
+    r"(?:^|\s)(?:(?:reader|user|post|article|blog)?[-_]?comments?(?:[-_]?(?:area|body|box|container|content|form|item|"
+    r"list|section|thread|wrap|wrapper))?|disqus(?:[-_]thread)?|respond|replies)(?:$|\s)",
+    re.I,
+)
 # An open element of the first kind ends where one of the second begins.
 ENDED_BY = {
     "p": BLOCKS,
@@ -75,6 +81,7 @@ class Node:
     skipped: bool = False
     in_article: bool = False
     suspect: bool = False
+    comments: bool = False
     children: list[Node | str] = field(default_factory=list)
     chars: int = 0
     tags: int = 0
@@ -84,20 +91,25 @@ class Node:
     density_sum: float = 0.0
 
 
-def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element never holds article text, and whether its names hint at boilerplate."""
+def _signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element never holds article text, whether its names hint at
+    boilerplate, and whether they say that it holds reader comments."""
     if tag in NOT_CONTENT or tag == "header" and not in_article:
-        return True, False
+        return True, False, False
     if "=" not in attributes and "hidden" not in attributes.lower():
-        return False, False
-    suspect = False
+        return False, tag in FORMS, False
+    suspect, comments = tag in FORMS, False
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
         if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True, False
+            return True, False, False
+        if name in ("class", "id") and COMMENTS.search(value):
+            comments = True
         if name in ("class", "id", "role") and BOILERPLATE.search(value):
             suspect = True
-    return False, suspect and tag not in HEADINGS and tag not in ("html", "body", "article", "main")
+    if tag in HEADINGS or tag in ("html", "body", "main"):
+        return False, False, False
+    return False, suspect and tag != "article", comments
 
 
 def parse(page: str) -> tuple[Node, list[Node]]:
@@ -126,7 +138,7 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         tag = found["tag"].lower()
         if found["close"]:
-            block = tag in BLOCKS or tag in NOT_CONTENT
+            block = tag in BLOCKS or tag in LEFT_OUT_BLOCKS
             for i in range(len(path) - 1, 0, -1) if opened[tag] else ():
                 if path[i].tag == tag:
                     close(i)
@@ -141,9 +153,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             continue
         if tag in ("html", "body"):
             continue
-        if tag in BLOCKS or tag in ENDED_BY or tag in NOT_CONTENT:
+        if tag in BLOCKS or tag in ENDED_BY or tag in LEFT_OUT_BLOCKS:
             for i in range(len(path) - 1, 0, -1):
-                if tag in ENDED_BY.get(path[i].tag, ()) or path[i].tag == "p" and tag in NOT_CONTENT:
+                if tag in ENDED_BY.get(path[i].tag, ()) or path[i].tag == "p" and tag in LEFT_OUT_BLOCKS:
                     close(i)
                     break
                 if path[i].tag in BLOCKS:
@@ -151,7 +163,9 @@ def parse(page: str) -> tuple[Node, list[Node]]:
         parent = path[-1]
         node = Node(tag, parent.skipped, parent.in_article or tag in ("article", "main"))
         if not node.skipped:
-            node.skipped, node.suspect = _signs(tag, found["attributes"], parent.in_article)
+            node.skipped, node.suspect, node.comments = _signs(tag, found["attributes"], parent.in_article)
+            # A button is text only where a sentence names it.
+            node.skipped |= tag == "button" and not any(opened[t] for t in RUNNING_TEXT)
         if not node.skipped:
             parent.children.append(node)
             nodes.append(node)
@@ -195,24 +209,42 @@ def measure(nodes: list[Node]) -> None:
 
 
 def without_boilerplate(nodes: list[Node]) -> list[Node]:
-    """The measured ``nodes`` less suspect elements of thin text, measured anew."""
-    if not any(n.suspect for n in nodes):
+    """The measured ``nodes`` less comments, forms and suspect elements of thin
+    text, measured anew."""
+    if not any(n.suspect or n.comments for n in nodes):
         return nodes
     body = nodes[0]
-    longest = max((n.chars for n in nodes if n.tag in ("article", "main")), default=0)
+    # Comments may be articles of their own, but never the page's.
+    commented: set[int] = set()
+    for n in nodes:
+        if n.comments or id(n) in commented:
+            commented.update(id(c) for c in n.children)
+            if n.tag == "article":
+                commented.add(id(n))
+    longest = max((n.chars for n in nodes if n.tag in ("article", "main") and id(n) not in commented), default=0)
     # Elements that hold the article or the title, and those that hold a heading.
     articles: set[int] = set()
     headed: set[int] = set()
     for n in reversed(nodes):
         below = [id(c) for c in n.children if isinstance(c, Node)]
-        if n.tag == "h1" or n.tag in ("article", "main") and 2 * n.chars > longest or not articles.isdisjoint(below):
+        article = n.tag in ("article", "main") and id(n) not in commented and 2 * n.chars > longest
+        if n.tag == "h1" or article or not articles.isdisjoint(below):
             articles.add(id(n))
         if n.tag in HEADINGS or not headed.isdisjoint(below):
             headed.add(id(n))
 
+    paragraphs: set[int] = set()
+    for n in reversed(nodes):
+        if n.tag == "p" or any(id(c) in paragraphs for c in n.children):
+            paragraphs.add(id(n))
+
     def stays(n: Node) -> bool:
-        if not n.suspect or id(n) in articles:
+        if not (n.suspect or n.comments) or id(n) in articles:
             return True
+        if n.comments:
+            return False
+        if n.tag in FORMS:
+            return not longest and id(n) in paragraphs and 2 * n.chars > body.chars
         # Characters per tag against those of the page.
         share = n.chars / (n.tags + 1) * max(body.tags, 1) / max(body.chars, 1)
         if n.in_article:
@@ -227,7 +259,13 @@ def without_boilerplate(nodes: list[Node]) -> list[Node]:
         else:
             kept.append(n)
     for n in kept:
+        elements = [c for c in n.children if isinstance(c, Node)]
+        for heading, after in zip(elements, elements[1:]):
+            # The heading of comments that stand beside it.
+            if heading.tag in HEADINGS and heading.tag != "h1" and after.comments and id(after) in dropped:
+                dropped.add(id(heading))
         n.children = [c for c in n.children if isinstance(c, str) or id(c) not in dropped]
+    kept = [n for n in kept if id(n) not in dropped]
     if dropped:
         measure(kept)
     return kept

@@ -6,6 +6,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 from basketflow.llm import html_text, packing, personal_data, quality, quotations
@@ -16,11 +18,10 @@ from basketflow.llm.tokens import TokenIds
 def test_token_ids_equal_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     plain, ids = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json"), TokenIds(folder)
-    plain.encode_special_tokens = True
     random.seed(1)
     letters = "ab1 \n\t\x1c\x85\xa0½日'stl_-!.,\r<|>é"
     texts = ["".join(random.choice(letters) for _ in range(random.randint(0, 14))) for _ in range(5000)]
-    for text in [*texts, "the cat, the  hat <|endoftext|> x"]:
+    for text in [*texts, "the cat, the  hat <|endoftext|> x", "a<|endoftext|>", "<|endoftext|><|endoftext|> b", "<|endoftext"]:
         assert np.frombuffer(ids.of(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
     assert ids.of(None) == b""
 
@@ -186,3 +187,51 @@ def test_quote_levels():
     own, levels, _, _ = quotations.split_quotes(text)
     assert own == "I agree." and levels == ["i agree.", "shall we go?", "who comes?"]
     assert quotations.split_quotes(None)[0] == ""
+
+PARAGRAPHS = [f"Paragraph {i} tells of the harbour, the boats and the people who left before the storm came in." for i in range(5)]
+REMARKS = [f"Remark {i} by a reader who has quite a lot to say about this and that, at some length too." for i in range(4)]
+ARTICLE = "<h1>The harbour</h1>" + "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+PLAIN = "".join(f"<p>{r}</p>" for r in REMARKS)
+ITEMS = "<ul>" + "".join(f"<li>{r}</li>" for r in REMARKS) + "</ul>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{ARTICLE}</div><div id='comments'><h2>Comments</h2>{PLAIN}</div>",
+        f"<div>{ARTICLE}</div><div id=comments><h2>Comments</h2>{ITEMS}</div>",
+        f"<main><div>{ARTICLE}</div><section id='comments'><h2>Comments</h2>{PLAIN}</section></main>",
+        f"<article>{ARTICLE}<section id='comments'><h2>Comments</h2>{PLAIN}</section></article>",
+        f"<article>{ARTICLE}<h2>Comments</h2>" + "".join(f"<div class='comment even'><p>{r}</p></div>" for r in REMARKS) + "</article>",
+        f"<article>{ARTICLE}</article><div class='comments-area'>" + "".join(f"<article class='comment-body'>{PLAIN}{PLAIN}</article>" for _ in "ab") + "</div>",
+        f"<form action='/' method=post><div>{ARTICLE}</div></form>",
+        f"<form><article>{ARTICLE}</article><input name=q><select><option>All</select></form>",
+        f"<div class='comments-open hentry'>{ARTICLE}</div><form id=search><label>Search</label><button>Go</button></form>",
+    ],
+)
+def test_article_comes_without_comments_and_forms(page):
+    # Made-up pages.
+    assert html_text.main_text(f"<body>{page}</body>").split("\n\n") == ["The harbour", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        ("Press <button>OK</button> to go on.", "Press OK to go on."),
+        ("A <label>labelled</label> word", "A labelled word"),
+        ("So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "So x=2 holds"),
+        ("Choose <select><option>one</select> now", "Choose now"),
+    ],
+)
+def test_elements_within_a_line_do_not_end_it(markup, text):
+    page = f"<body><article>{ARTICLE}<p>{markup}</p></article></body>"
+    assert html_text.main_text(page).split("\n\n") == ["The harbour", *PARAGRAPHS, text]
+
+
+def test_density_finds_the_article_without_its_element():
+    pages = pq.read_table(f"{os.environ['TEST_DATA_DIR']}/sf0.01/pages.parquet")["html"].to_pylist()
+    same = 0
+    for page in pages:
+        renamed = re.sub(r"(?i)<(/?)(article|main)\b", r"<\1div", page or "")
+        same += html_text.main_text(renamed) == html_text.main_text(page)
+    assert same >= 0.95 * len(pages)
