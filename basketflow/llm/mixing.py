@@ -98,8 +98,8 @@ def select_by_budget(
     A document belongs to a prefix if the tokens before it in the seeded order
     are fewer than the leaf's budget, so a leaf exceeds its budget by less than
     one document.  NULL levels form leaves of their own.  Documents without
-    tokens are read with every full epoch.  Repeated rows count as often as
-    they occur.
+    tokens are read with every full epoch of their leaf, but a leaf without any
+    token is left out.  Repeated rows count as often as they occur.
     """
     null_safe = {name: F.coalesce(F.col(name).cast("string"), F.lit("\0")) for name in levels}
     rows = docs.select(key, F.col(tokens).cast("long").alias("tokens"), *[c.alias(n) for n, c in null_safe.items()])

@@ -6,7 +6,9 @@ what it answers with ">" before each line, and earlier quotes one level deeper.
 1. Each text is split into its own words and the quoted words of every level.
 2. A message is known by a hash of its own words and of those it answers.  A
    reply holds the same two texts one level deeper, so equal hashes link it to
-   its original.  White space and case do not count.
+   its original.  Every quote level is looked up, and the shallowest that has an
+   original counts: where the message that was answered is missing, the one before
+   it takes its place.  White space and case do not count.
 3. Replies that quote only part are linked by single quoted paragraphs.
 4. Following the links gives each message its conversation and reply depth.
 
@@ -70,7 +72,7 @@ def _parts(text: str) -> Column:
 
 def _parents(replies: DataFrame, originals: DataFrame, keys: list[str]) -> DataFrame:
     """``message_id, parent_id``: the earliest original with the same key,
-    where it came before the reply; the longest common text decides."""
+    where it came before the reply; the largest weight decides."""
     earliest = originals.groupBy(*keys).agg(F.min(F.struct("sent", "message_id")).alias("_first"))
     return (
         replies.join(earliest, keys)
@@ -94,13 +96,18 @@ def conversations(messages: DataFrame, scope: list[str] | None = None) -> DataFr
     keys = list(scope or [])
     parsed = staged(messages.select("message_id", "sent", *keys, _parts("text").alias("p")).select("message_id", "sent", *keys, "p.*"), "messages")
 
-    def key(level: int) -> Column:
-        return F.xxhash64(F.get("levels", F.lit(level)), F.coalesce(F.get("levels", F.lit(level + 1)), F.lit("")))
+    def with_key(messages: DataFrame, level: Column) -> DataFrame:
+        said = messages.withColumn("_level", level).withColumn("_said", F.get("levels", F.col("_level")))
+        answered = F.coalesce(F.get("levels", F.col("_level") + 1), F.lit(""))
+        return said.where(F.col("_said") != "").select(
+            *at, F.xxhash64("_said", answered).alias("_key"), (-F.col("_level")).alias("_weight")
+        )
 
     at = ["message_id", "sent", *keys]
+    quoting = parsed.where(F.size("levels") > 1)
     whole = _parents(
-        parsed.where(F.size("levels") > 1).select(*at, key(1).alias("_key"), F.lit(1).alias("_weight")),
-        parsed.select(*at, key(0).alias("_key")),
+        with_key(quoting, F.explode(F.sequence(F.lit(1), F.size("levels") - 1))),
+        with_key(parsed, F.lit(0)).drop("_weight"),
         [*keys, "_key"],
     )
     rest = parsed.where(F.size("quoted_paragraphs") > 0).join(whole, "message_id", "left_anti")

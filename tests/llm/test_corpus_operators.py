@@ -4,6 +4,7 @@ columns, against brute force where SQL cannot state the result."""
 import os
 import re
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -130,6 +131,25 @@ def test_fingerprints_equal_plain_winnowing(docs, nothing):
     assert fingerprints.fingerprint_documents(nothing).count() == 0
 
 
+def test_edited_copies_equal_plain_winnowing_of_whole_texts(spark):
+    # Made-up texts of all lengths around a window, with white space anywhere.
+    random = np.random.default_rng(12)
+    letters = np.array(list("abcdeé日 \n\t"))
+    texts = ["".join(random.choice(letters, n)) for n in [*range(0, 400, 9), 1500, 3000]]
+    # Ids have gaps, and the last text comes first.
+    ids = [7_000_000 * i for i in range(len(texts))]
+    rows = spark.createDataFrame(list(zip(ids, texts))[::-1], "doc_id long, text string")
+    got = {r.doc_id: r for r in fingerprints.fingerprint_documents(rows).collect()}
+    assert len(got) == len(texts)
+    for i, text in enumerate(texts):
+        quarter = len(text) // 4
+        edited = text[: len(text) - quarter] + texts[(i + 1) % len(texts)][:quarter]
+        row = got[ids[i]]
+        assert (row.n_chars, row.edited_sha256) == (len(text), sha256(edited.encode()).hexdigest())
+        for found, whole in ((row.fingerprint, text), (row.edited_fingerprint, edited)):
+            assert found == (_winnowed(whole) if re.sub(r"\s+", "", whole, flags=re.ASCII) else "")
+
+
 def test_short_texts_share_grams_with_their_edited_copies(spark):
     texts = ["Both of them left.", "Nobody saw the old boat leave the harbour.", "今日は天気がいいですね", "Yes, sir."]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -168,8 +188,33 @@ def test_rollup_counts_a_repeated_batch_once(spark, tmp_path):
     token_rollup.commit(store, "load", token_rollup.insertions(before))
     for _ in range(2):
         token_rollup.commit(store, "change", token_rollup.changes(before, after))
-    got = {tuple(r) for r in token_rollup.totals(spark, store).collect()}
-    assert got == {("a", "en", "v2", 1, 6), ("a", None, "v1", 1, 7), ("b", "en", "v1", 1, 1)}
+    expected = {("a", "en", "v2", 1, 6), ("a", None, "v1", 1, 7), ("b", "en", "v1", 1, 1)}
+    assert {tuple(r) for r in token_rollup.totals(spark, store).collect()} == expected
+    # A retry with other rows changes nothing either.
+    token_rollup.commit(store, "load", token_rollup.insertions(after))
+    assert {tuple(r) for r in token_rollup.totals(spark, store).collect()} == expected
+
+
+def test_rollup_equals_plain_sums_over_many_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_rollup, "BATCHES_APART", 3)
+    schema = "doc_id long, source string, lang string, tokenizer string, tokens long"
+    store, random = str(tmp_path / "totals"), np.random.default_rng(2)
+    assert token_rollup.totals(spark, store).count() == 0
+    before = []
+    for number in range(6):
+        # Made-up counts: NULLs, repeated ids, an empty state in between.
+        after = [
+            (int(random.integers(9)), "s", [None, "en"][random.integers(2)], "v1", [None, 3, 4][random.integers(3)])
+            for _ in range(0 if number == 3 else 12)
+        ]
+        old, new = (spark.createDataFrame(rows, schema) for rows in (before, after))
+        token_rollup.commit(store, f"day {number}", token_rollup.changes(old, new))
+        before = after
+        expected = {}
+        for _, source, lang, version, tokens in after:
+            documents, total = expected.get((source, lang, version), (0, 0))
+            expected[source, lang, version] = documents + 1, total + (tokens or 0)
+        assert {tuple(r) for r in token_rollup.totals(spark, store).collect()} == {(*k, *v) for k, v in expected.items()}
 
 
 def test_quality_scores_every_text(spark, docs, nothing):
@@ -217,6 +262,15 @@ def test_conversations_follow_quotes(spark):
     assert {r.message_id: r.text for r in got}[5] == "Good."
 
 
+def test_missing_message_is_passed_over(spark):
+    # A made-up exchange of short messages; the second one is not in the archive.
+    rows = [(1, 1, "Lunch?"), (3, 3, "Good.\n> Yes.\n>> Lunch?"), (4, 4, ""), (5, 5, "\n> "), (6, 6, "Fine.\n> Good.\n>> Yes.\n>>> Lunch?")]
+    messages = spark.createDataFrame(rows, "message_id long, sent long, text string")
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in quotations.conversations(messages).collect()}
+    assert got == {1: (1, None), 3: (1, 1), 4: (4, None), 5: (5, None), 6: (1, 3)}
+    assert quotations.conversations(messages.where("false")).count() == 0
+
+
 def test_row_wise_operators_keep_every_row(spark, docs, nothing):
     assert personal_data.detect(docs).count() == 10 and personal_data.detect(nothing).count() == 0
     assert personal_data.mask(docs).exceptAll(docs).count() == 0
