@@ -76,25 +76,25 @@ def fingerprint_text(fingerprint: str) -> Column:
     return F.array_join(
         F.transform(
             fingerprint,
-            lambda g: F.concat_ws(
-                ":", F.shiftright(g, 31).cast("string"), (POSITIONS - 1 - g % POSITIONS).cast("string")
-            ),
+            lambda g: F.concat_ws(":", F.shiftright(g, 31).cast("string"), position(g).cast("string")),
         ),
         " ",
     )
 
 
-def with_next_document(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``docs`` with ``next_<column>`` of the document that follows by ``key``;
-    the first document follows the last.
+def with_next_document(docs: DataFrame, key: str) -> tuple[DataFrame, Window]:
+    """``docs`` in blocks of neighbouring ids, and the window in which
+    ``lead`` gives each document's successor by ``key``; the first document
+    follows the last.
 
-    Documents are sorted in blocks of neighbouring ids.  The first document of
-    each block is also sent to the block before it.
+    The first document of each block is added to the block before it, marked as
+    ``_borrowed``: drop those rows after looking ahead.
     """
-    keyed = docs.withColumn("_block", F.floor(F.col(key) / BLOCK_IDS))
-    blocks = docs.select(key, F.floor(F.col(key) / BLOCK_IDS).alias("_block")).groupBy("_block").agg(
-        F.min(key).alias("_first")
-    )
+    ids = docs.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    # Wide enough for as many documents where ids have gaps.
+    width = BLOCK_IDS if not ids[2] else max(1, round(BLOCK_IDS * (ids[1] - ids[0] + 1) / ids[2]))
+    keyed = docs.withColumn("_block", F.floor(F.col(key) / width))
+    blocks = keyed.groupBy("_block").agg(F.min(key).alias("_first"))
     # One row per block of ids.
     order = Window.orderBy("_block")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -106,12 +106,32 @@ def with_next_document(docs: DataFrame, key: str, columns: list[str]) -> DataFra
     # small enough to send to the texts, which then move only once.
     copies = keyed.join(bounded_broadcast(borrowed), key).withColumn("_block", F.col("_to_block")).drop("_to_block")
     rows = keyed.withColumn("_borrowed", F.lit(False)).unionByName(copies.withColumn("_borrowed", F.lit(True)))
-    within = Window.partitionBy("_block").orderBy("_borrowed", key)
-    return (
-        rows.withColumns({f"next_{c}": F.lead(c).over(within) for c in columns})
-        .where(~F.col("_borrowed"))
-        .drop("_block", "_borrowed")
-    )
+    return rows, Window.partitionBy("_block").orderBy("_borrowed", key)
+
+
+def position(gram: Column) -> Column:
+    return POSITIONS - 1 - gram % POSITIONS
+
+
+def with_edited_fingerprint(df: DataFrame, out: str) -> DataFrame:
+    """``df`` with array column ``out``: the fingerprint of ``kept`` followed by
+    ``added``, where ``kept`` is the start of the text that ``grams`` belong to.
+
+    A gram is chosen by windows that reach over 63 grams on either side.  So
+    those far enough before the end of ``kept`` are taken over, and only what
+    follows is winnowed again, from one window further back.
+    """
+    reach = WINDOW_GRAMS - 1
+    chars = {c: F.regexp_replace(c, r"\s+", "") for c in ("kept", "added")}
+    steps = df.withColumns({f"_{c}": text for c, text in chars.items()})
+    # Position of the last gram taken over, and where winnowing starts.
+    steps = steps.withColumn("_last", F.length("_kept") - GRAM_CHARS - reach)
+    steps = steps.withColumn("_start", F.greatest(F.lit(0), F.col("_last") - reach + 1))
+    tail = F.concat(F.substr("_kept", F.col("_start") + 1), F.col("_added"))
+    steps = with_fingerprint(steps.withColumn("_tail", tail).drop("_kept", "_added"), "_tail", "_again")
+    before = F.filter("grams", lambda g: position(g) <= F.col("_last"))
+    after = F.filter(F.transform("_again", lambda g: g - F.col("_start")), lambda g: position(g) > F.col("_last"))
+    return steps.withColumn(out, F.concat(before, after)).drop("_tail", "_again", "_last", "_start")
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -124,23 +144,27 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     document.  NULL texts count as empty.  A single document follows itself.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = with_fingerprint(texts, "text", "grams")
-    pairs = with_next_document(own, "doc_id", ["text", "grams"]).withColumn("n_chars", F.length("text"))
+    rows, following = with_next_document(texts, "doc_id")
+    own = with_fingerprint(rows, "text", "grams")
+    pairs = (
+        own.withColumns({f"next_{c}": F.lead(c).over(following) for c in ("text", "grams")})
+        .where(~F.col("_borrowed"))
+        .withColumn("n_chars", F.length("text"))
+    )
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = pairs.withColumn(
-        "edited",
-        F.concat(
-            F.substring("text", F.lit(1), F.col("n_chars") - quarter),
-            F.substring("next_text", F.lit(1), quarter),
-        ),
+    edited = pairs.withColumns(
+        {
+            "kept": F.substring("text", F.lit(1), F.col("n_chars") - quarter),
+            "added": F.substring("next_text", F.lit(1), quarter),
+        }
     ).drop("text", "next_text")
-    compared = with_fingerprint(edited, "edited", "edited_grams").withColumns(
+    compared = with_edited_fingerprint(edited, "edited_grams").withColumns(
         {f"_{c}": gram_hashes(c) for c in ("grams", "edited_grams", "next_grams")}
     )
     return compared.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        F.sha2(F.concat("kept", "added"), 256).alias("edited_sha256"),
         fingerprint_text("grams").alias("fingerprint"),
         fingerprint_text("edited_grams").alias("edited_fingerprint"),
         likeness("_grams", "_edited_grams").alias("near_edited"),
