@@ -51,17 +51,23 @@ def open_index(spark: SparkSession, table: str, location: str, buckets: int | No
 
 
 def _by_digest(digests: DataFrame) -> DataFrame:
-    """One row per digest: its number of rows and the first of them."""
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    return digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), first)
+    """One row per digest: its number of rows, and id and row of the first."""
+    return digests.groupBy("digest").agg(
+        F.count(F.lit(1)).alias("group_size"),
+        F.min("doc_id").alias("first_id"),
+        # Without any id, the first row as stored.
+        F.coalesce(F.min_by("row", "doc_id"), F.min("row")).alias("first_row"),
+    )
 
 
 def append_new(digests: DataFrame, table: str) -> None:
     """Append the digests that the index lacks, each with its first document."""
     spark = digests.sparkSession
+    # Stored, because the optimizer would otherwise join first, with all copies
+    # of a text in one task, and reduce them only then.
+    arrived = staged(_by_digest(digests).select("digest", "first_id"), "arrived")
     known = spark.table(table).select("digest").hint("merge")
-    new = _by_digest(digests).join(known, "digest", "left_anti")
-    new.select("digest", F.col("first.doc_id").alias("keep_id")).write.insertInto(table)
+    arrived.join(known, "digest", "left_anti").write.insertInto(table)
     spark.catalog.refreshTable(table)
 
 
@@ -75,7 +81,7 @@ def members(digests: DataFrame, table: str) -> DataFrame:
             "digest",
             "keep_id",
             "group_size",
-            F.when(F.col("first.doc_id").eqNullSafe(F.col("keep_id")), F.col("first.row")).alias("kept_row"),
+            F.when(F.col("first_id").eqNullSafe(F.col("keep_id")), F.col("first_row")).alias("kept_row"),
         ),
         "digest-groups",
     )
