@@ -43,15 +43,14 @@ def with_fingerprint(df: DataFrame, text: str, out: str) -> DataFrame:
     )
     keys = F.transform(grams, lambda g, i: F.crc32(g) % PRIME * POSITIONS + (POSITIONS - 1 - i))
     beyond = F.array_repeat(F.lit(2**63 - 1), WINDOW_GRAMS - 1)
-    steps = steps.withColumn("_m1", F.concat(beyond, keys, beyond))
-    # Minima over 2, 4, 8 and more neighbours.
+    steps = steps.withColumn("_m1", F.concat(beyond, keys))
+    # Minima over 2, 4, 8 and more neighbours; at the end over as many as are left.
     width = 1
     while width < WINDOW_GRAMS:
         source = f"_m{width}"
-        left = F.size(source) - width
+        following = F.slice(source, F.lit(width + 1), F.size(source))
         steps = steps.withColumn(
-            f"_m{2 * width}",
-            F.zip_with(F.slice(source, 1, left), F.slice(source, width + 1, left), lambda a, b: F.least(a, b)),
+            f"_m{2 * width}", F.zip_with(source, following, lambda a, b: F.least(a, b))
         ).drop(source)
         width *= 2
     chosen = F.array_distinct(f"_m{width}")
