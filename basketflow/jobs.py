@@ -17,7 +17,7 @@ from basketflow.functions.getcountry import register_getcountry
 from basketflow.functions.ipv4 import ipv4_canonical, ipv4_number
 from basketflow.functions.text import strip_ctl
 from basketflow.operators import geo, lines, networks, sketches
-from basketflow.plans import baskets, breakdowns, buyers, maintenance, reports, runner
+from basketflow.plans import baskets, breakdowns, buyers, maintenance, recommendations, reports, runner, sharing
 from basketflow.plans.dimension import geo_dimension
 from basketflow.session import stored, work_dir
 from basketflow.sinks import files as sinks
@@ -177,6 +177,8 @@ def top_categories_for_days(
 
 
 products_bought_together = _purchases_only(baskets.products_bought_together)
+recommend_products = _purchases_only(recommendations.recommend_products)
+share_purchases = _purchases_only(sharing.share_purchases)
 buyer_sessions = _purchases_only(buyers.buyer_sessions)
 buyer_retention = _purchases_only(buyers.buyer_retention)
 rolling_distinct_buyers = _purchases_only(buyers.rolling_distinct_buyers)
