@@ -1,19 +1,21 @@
 """Personal data in texts: patterns, and a word-shape model for what they miss.
 
 Patterns find e-mail addresses, IPv4 addresses, payment cards and phone
-numbers.  A linear-chain conditional random field over word shapes adds
-``number`` (phone, card or account numbers that fail the patterns' checks, such
-as two that stand side by side) and ``secret`` (keys and tokens in quotes).
-It is trained on the small table ``EXAMPLES``.
+numbers.  A linear-chain conditional random field over the shapes of words and
+the words before them adds ``number`` (phone and card numbers that fail the
+patterns' checks), ``secret`` (keys, tokens and passwords), ``identity`` (numbers
+of people's papers) and ``account`` (bank accounts).  It is trained on the
+labelled lines of ``personal_examples`` and reads every line.
 
-No match crosses a line end, and each holds a digit or an at sign, so only
-lines with one are looked at.
+No match crosses a line end.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,9 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from basketflow.llm.crf import ChainModel, train
+from basketflow.llm.personal_examples import LABELS, labelled_lines
 
 BASE_KINDS = ["email", "ip", "card", "phone"]
-MODEL_KINDS = ["number", "secret"]
+MODEL_KINDS = ["number", "secret", "identity", "account"]
 Span = tuple[str, int, int]
 
 _CANDIDATE = re.compile(r"[0-9@]")
@@ -35,38 +38,6 @@ _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 
-# Labels of the model; "=" before a secret has one of its own.
-LABELS = ["O", "K", "N", "S"]
-# Made-up training lines: word/label, O where no label is given.
-EXAMPLES = """
-call me at +1/N (212)/N 555-0147/N tomorrow or on Monday
-reach the desk under +49/N 30/N 1234567/N today
-phone +1/N (917)/N 555-0102/N 10.20.30.40 is the host
-card 4556737586899855/N was charged 25 dollars
-numbers 6011000990139424/N 3530111333300000/N were leaked.
-account 7812339045120987/N### belongs to him
-the 9812339045120917/N$$$ account and*** more
-paid with 5105105105105100/N, then left
-her id is 4929123456781234/N!! AND SO ON
-token =/K "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"/S was found
-TOKEN =/K "A94A8FE5CCB19BA61C4C0873D391E987982FBBD3"/S!! OF THE
-api_key =/K "de9f2c7fd25e1b3afad3e85a0bd17d9b100db4b3"/S### in a file
-secret =/K "77de68daecd823babbb58edb1c8e14d7106e83bb"/S,
-password =/K "356a192b7913b04c54574d18c28d46e6395428ab"/S
-x = 5 and y = 12 hold here
-name = "value" in line 3 of 40
-Licensed under the Apache License, Version 2.0.
-This work is under CC BY-NC 4.0. since 2014
-in 1999 there were 1,250,000 people, 12% more than in 1989
-see section 4.2.1 on page 118, table 7
-it took 3.5 hours and 20 minutes at 10:45
-order 66 of 2021-04-05 was late
-the 2nd and 3rd of 1000000 rows
-open from 9 to 17 on weekdays
-released as v1.2.3 (build 4711)
-a b2b shop with 24/7 service
-"""
-
 
 def _passes_luhn(digits: str) -> bool:
     odd, even = digits[-1::-2], digits[-2::-2]
@@ -102,36 +73,92 @@ def base_spans(line: str) -> list[Span]:
     return found
 
 
-# Number of values of each feature that ``word_shape`` returns.
-_SIZES = [7, 5, 6, 2]
+# Forms that whole words may have; the first that fits counts.
+_FORMS = [
+    re.compile(form)
+    for form in (
+        r"[0-9]{1,4}[-/:.][0-9]{1,2}(?:[-/:.][0-9]{1,4})?",
+        r"97[89][0-9-]{10,14}",
+        r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
+        r"\(?[0-9]{3}\)?|[0-9]{3}-[0-9]{3}-[0-9]{4}|\+[0-9]{1,3}",
+        r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+        r"[A-Z]{2}[0-9]{2}(?:[A-Z]{4})?[0-9]{10,26}",
+        r"[A-Z]{1,2}[0-9]{6,8}[A-Z]?",
+        r"[A-Z]{2}[0-9]{2}",
+        r"[0-9]+",
+        r"[0-9][0-9,.]*%?",
+        r"(?=.*[0-9])(?:[0-9a-f]{16,}|[0-9A-F]{16,})",
+        r"(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_+/=-]{16,}",
+    )
+]
+# Words that tell what follows them.
+_HINTS = [
+    r"(?:.*[_.-])?(?:password|passwd|passphrase|secret|token|credentials?|(?:api|access|secret)[_-]?key|apikey)(?:\W.*)?",
+    r"phone|mobile|call|tel|telephone|fax|reach|cards?|numbers?",
+    r"ssn|social|security|passport|identity",
+    r"iban|account|bank",
+    r"commit|isbn|sha[0-9]*|md5|checksum|hash|id|version|request",
+]
+_HINT = re.compile("(?:" + "|".join(f"({hint})" for hint in _HINTS) + r")\Z", re.IGNORECASE | re.ASCII)
+_EDGES = "\"'#$%&*!,.;:|<>[]{}"
+# Values of each feature of a word: digits, letters, telling character, form,
+# quotes, hint, and whether a value is announced.
+_SIZES = (7, 5, 6, len(_FORMS) + 2, 2, len(_HINTS) + 1, 2)
+_CONTEXT = _SIZES[-2] * _SIZES[-1]
+
+
+# A word's features are the digits of one number with these place values.
+_PLACES = [math.prod(_SIZES[i + 1 :]) for i in range(len(_SIZES))]
 
 
 @lru_cache(maxsize=50_000)
-def word_shape(word: str) -> tuple[int, ...]:
-    """Features of a word: how many digits and letters it has, its telling
-    character, and whether it is a long hexadecimal string."""
-    core = word.strip("\"'#$%&*!,.;:|")
-    digits = sum(c in "0123456789" for c in core)
-    letters = sum(c.isalpha() for c in core)
-    many = int(np.searchsorted([1, 3, 5, 9, 13, 20], digits, "right"))
-    text = int(np.searchsorted([1, 3, 13, 24], letters, "right"))
-    mark = next((i for i, c in enumerate("=+(.-", 1) if c in core), 0)
-    hexadecimal = len(core) >= 16 and digits > 0 and not core.lower().strip("0123456789abcdef")
-    offsets = np.cumsum([0, *_SIZES[:-1]]).tolist()
-    return tuple(o + v for o, v in zip(offsets, (many, text, mark, int(hexadecimal and letters > 0))))
-
-
-def train_model(examples: str = EXAMPLES) -> ChainModel:
-    """The word-shape model of a labelled table, one line per example."""
-    rows = []
-    for line in examples.strip().splitlines():
-        parts = [re.fullmatch(r"(.*?)(?:/([KNS])(\W*))?", word).groups("") for word in line.split()]
-        rows.append(([word_shape(w + end) for w, _, end in parts], [LABELS.index(tag or "O") for _, tag, _ in parts]))
-    return train(rows, sum(_SIZES), len(LABELS))
+def word_shape(word: str) -> int:
+    """The features of a word as one number."""
+    core = word.strip(_EDGES)
+    digits = mark = 0
+    if core.isalpha():
+        letters, form = len(core), len(_FORMS) + 1
+    else:
+        digits, letters = len(_NOT_DIGIT.sub("", core)), sum(map(str.isalpha, core))
+        mark = next((i for i, c in enumerate("=+(.-", 1) if c in core), 0)
+        form = next((i for i, f in enumerate(_FORMS, 1) if f.fullmatch(core)), 0) if digits else 0
+    hint = _HINT.match(core) if letters and len(core) < 40 else None
+    return (
+        bisect_right((1, 3, 5, 9, 13, 20), digits) * _PLACES[0]
+        + bisect_right((1, 3, 13, 24), letters) * _PLACES[1]
+        + mark * _PLACES[2]
+        + form * _PLACES[3]
+        + (word[0] in "\"'") * _PLACES[4]
+        + (hint.lastindex if hint else 0) * _PLACES[5]
+        + (word[-1] in "=:" or word == "is")
+    )
+
+
+def features(words: list[str], lengths: np.ndarray) -> np.ndarray:
+    """Active features (words x groups) of lines with ``lengths`` words each:
+    those of the word, and what the two words before it hint at."""
+    shapes = np.fromiter(map(word_shape, words), np.int64, len(words))
+    columns = list(np.unravel_index(shapes, _SIZES))
+    before = columns[-2] * _SIZES[-1] + columns[-1]
+    starts = (np.cumsum(lengths) - lengths)[lengths > 0]
+    for _ in range(2):
+        before = np.roll(before, 1)
+        before[starts] = 0
+        columns.append(before)
+    offsets = np.cumsum([0, *_SIZES, _CONTEXT])
+    return np.stack([(c + o).astype(np.int16) for c, o in zip(columns, offsets)], axis=1)
+
+
+@lru_cache(maxsize=1)
+def train_model() -> ChainModel:
+    """The model of the labelled lines."""
+    rows = [(features(words, np.array([len(words)])), labels) for words, labels in labelled_lines()]
+    return train(rows, sum(_SIZES) + 2 * _CONTEXT, len(LABELS))
 
 
 _WORD = re.compile(r"\S+")
-_EDGES = "\"'#$%&*!,.;:|<>[]{}"
+# Longest word that continues the number or account before it.
+_PART_CHARS = {"number": 12, "account": 4}
 
 
 # Characters that are looked at together; a longer text is a group of its own.
@@ -152,35 +179,53 @@ def find_spans(texts: list[str | None], model: ChainModel) -> list[tuple[list[Sp
 
 def _spans_of_group(texts: list[str | None], model: ChainModel) -> list[tuple[list[Span], list[Span]]]:
     found: list[tuple[list[Span], list[Span]]] = [([], []) for _ in texts]
-    lines = []
+    places, words, counts = [], [], []
     for i, text in enumerate(texts):
         offset = 0
-        for line in text.split("\n") if text and _CANDIDATE.search(text) else ():
+        for line in (text or "").split("\n"):
             if _CANDIDATE.search(line):
-                base = base_spans(line)
-                found[i][0].extend((kind, a + offset, b + offset) for kind, a, b in base)
-                lines.append((i, offset, base, list(_WORD.finditer(line))))
+                found[i][0].extend((kind, a + offset, b + offset) for kind, a, b in base_spans(line))
+            held = line.split()
+            if held:
+                words += held
+                counts.append(len(held))
+                places.append((i, offset, len(line)))
             offset += len(line) + 1
-    labels = model.decode([[word_shape(m[0]) for m in words] for *_, words in lines])
-    for (i, offset, base, words), tags in zip(lines, labels):
-        last = None
-        for at in np.flatnonzero(tags >= 2):
-            word, kind = words[at], MODEL_KINDS[tags[at] - 2]
-            start = word.end() - len(word[0].lstrip(_EDGES))
-            end = word.start() + len(word[0].rstrip(_EDGES))
-            if not _CANDIDATE.search(word[0]) or any(a < end and start < b for _, a, b in base):
-                continue
-            if last and last[0] == kind == "number" and last[3] == at - 1 and len(word[0]) < 13:
-                # Groups of one phone number.
-                found[i][1].pop()
-                start = last[1]
-            found[i][1].append((kind, start + offset, end + offset))
-            last = (kind, start, end, at)
+    lengths = np.array(counts, np.int64)
+    labels = model.decode(features(words, lengths), lengths)
+    ends = np.cumsum(lengths)
+    for row in np.unique(np.searchsorted(ends, np.flatnonzero(labels), "right")):
+        i, offset, size = places[row]
+        line = texts[i][offset : offset + size]
+        tags = labels[ends[row] - lengths[row] : ends[row]]
+        base = [(a - offset, b - offset) for _, a, b in found[i][0]]
+        found[i][1].extend((kind, a + offset, b + offset) for kind, a, b in _model_spans(line, tags, base))
     for base, _ in found:
         base.sort(key=lambda s: (BASE_KINDS.index(s[0]), s[1]))
     return found
 
 
+def _model_spans(line: str, tags: np.ndarray, base: list[tuple[int, int]]) -> list[Span]:
+    """Labelled words without what surrounds them, the parts of a number as one."""
+    spans: list[Span] = []
+    last = -2
+    for at, word in enumerate(_WORD.finditer(line)):
+        if not tags[at]:
+            continue
+        kind, text = MODEL_KINDS[tags[at] - 1], word[0]
+        # In name=value only the value is secret.
+        name = re.match(r"[^=:]*[=:](?=[^=])", text) if kind == "secret" else None
+        start = word.end() - len(text[name.end() if name else 0 :].lstrip(_EDGES))
+        end = word.start() + len(text.rstrip(_EDGES))
+        if start >= end or any(a < end and start < b for a, b in base):
+            continue
+        if last == at - 1 and spans[-1][0] == kind and len(text) <= _PART_CHARS.get(kind, 0):
+            start = spans.pop()[1]
+        spans.append((kind, start, end))
+        last = at
+    return spans
+
+
 def as_text(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
