@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketflow.functions.dates import dateval_date
 from basketflow.functions.ipv4 import ipv4_text, with_ipv4_number
 from basketflow.functions.money import from_cents, to_cents
+from basketflow.session import stored
 
 # Length of the time blocks that sessions are first found in.
 SESSION_BLOCK_HOURS = 1
@@ -81,22 +82,28 @@ def buyer_retention(purchases: DataFrame) -> DataFrame:
     return active.withColumn("share", F.col("buyers") / everyone)
 
 
+def active_runs(purchases: DataFrame, days: int) -> DataFrame:
+    """``day, last, buyers``: how many buyers bought on ``day`` and count as active
+    until ``last``, for ``days`` days or until the day before they buy again."""
+    # A buyer has one row per day here.
+    again = F.lead("day").over(Window.partitionBy("buyer").orderBy("day"))
+    last = F.least(F.date_add("day", days - 1), F.date_sub(again, 1))
+    runs = _buyer_days(purchases).distinct().select("day", last.alias("last"))
+    return runs.groupBy("day", "last").agg(F.count(F.lit(1)).alias("buyers"))
+
+
 def rolling_distinct_buyers(purchases: DataFrame, days: int = 7) -> DataFrame:
     """Exact number of distinct buyers over each calendar day and the ``days - 1``
     before it.
 
-    Addresses become bits: a bitmap of 4 KB holds 32,768 neighbouring addresses,
-    so a day takes half a gigabyte at most, however many purchases it has.  Spans
-    merge the bitmaps of their days and never count an address anew.
+    A buyer's runs of active days don't overlap, so they are simply added up, and no
+    day's buyers are ever held together.
     """
-    rows = _buyer_days(purchases)
-    bitmaps = rows.groupBy("day", F.bitmap_bucket_number("buyer").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("buyer")).alias("bits")
-    )
-    spans = bitmaps.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "bucket", "bits")
-    merged = spans.groupBy("day", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
-    counts = merged.groupBy("day").agg(F.sum("n").alias("buyers"))
-    known = rows.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    # One row per day and length of run.
+    runs = stored(active_runs(purchases, days), "active-runs")
+    spans = runs.select(F.explode(F.sequence("day", "last")).alias("day"), "buyers")
+    counts = spans.groupBy("day").agg(F.sum("buyers").alias("buyers"))
+    known = runs.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
     calendar = known.select(F.explode(F.sequence("first", "last")).alias("day"))
     return calendar.join(counts, "day", "left").select("day", F.coalesce("buyers", F.lit(0)).alias("buyers"))
 

@@ -54,6 +54,16 @@ def test_days_without_purchases_are_counted(spark, nobody):
     assert {r.day.day: r.buyers for r in got} == {1: 1, 2: 1, 3: 1, 4: 0, 5: 1}
 
 
+def test_active_buyers_are_added_up_without_a_table_of_them(spark):
+    # Made-up buyers all over the address space: each buys on two days, three or ten days apart.
+    bought = [(f"{i % 250}.{i % 7}.{i % 90}.{i % 251}", f"2018-8-{d}") for i in range(500) for d in (1, 4 + i % 2 * 7)]
+    rows = spark.createDataFrame(bought, "ip string, dateval string")
+    runs = {(r.day.day, r["last"].day): r.buyers for r in buyers.active_runs(rows, 7).collect()}
+    assert runs == {(1, 3): 250, (4, 10): 250, (1, 7): 250, (11, 17): 250}
+    got = {r.day.day: r.buyers for r in buyers.rolling_distinct_buyers(rows).collect()}
+    assert got == {**dict.fromkeys(range(1, 8), 500), 8: 250, 9: 250, 10: 250, 11: 250}
+
+
 def test_overlap_is_within_its_stated_error(spark, sf001):
     p = tables.purchases(spark, sf001).withColumn("n", geo.ipv4_number("ip")).where("n IS NOT NULL AND category IS NOT NULL")
     sets = {r.category: set(r.s) for r in p.groupBy("category").agg(F.collect_set("n").alias("s")).collect()}
