@@ -88,6 +88,27 @@ def test_buyers_get_products_of_their_taste(spark):
     }
 
 
+def test_busiest_buyer_does_not_lengthen_the_shelf_of_others(spark, monkeypatch):
+    # Made-up buyers: one has 40 of 60 products, thirty others have four each.
+    rows = [(0, f"p{i:02}") for i in range(40)] + [(b, f"p{(b * 2 + i) % 60:02}") for b in range(1, 31) for i in range(4)]
+    bought = spark.createDataFrame(rows, "buyer long, product string")
+    owned = defaultdict(set)
+    for buyer, product in rows:
+        owned[buyer].add(product)
+    lengths, choose = [], recommendations._best_of_shelf
+    monkeypatch.setattr(recommendations, "SHELF_PRODUCTS", 20)
+    monkeypatch.setattr(recommendations, "_best_of_shelf", lambda b, shelf, n: lengths.append(len(shelf)) or choose(b, shelf, n))
+    chosen, popular = (rows.collect() for rows in recommendations.recommend(bought, 10))
+    assert lengths == [20]
+    for got in (chosen, popular):
+        assert {(r.buyer, r["rank"]) for r in got} == {(b, k) for b in range(31) for k in range(1, 11)}
+        assert len({(r.buyer, r.product) for r in got}) == len(got) == 310
+        assert all(r.product not in owned[r.buyer] for r in got)
+    counts = Counter(product for products in owned.values() for product in products)
+    lacked = sorted(set(counts) - owned[0], key=lambda product: (-counts[product], product))
+    assert [r.product for r in sorted(popular, key=lambda r: r["rank"]) if r.buyer == 0] == lacked[:10]
+
+
 def test_products_run_out_or_there_are_none(spark):
     one = _bought(spark, [("1.1.1.1", "a", "2018-08-01"), ("1.1.1.2", "b", "2018-08-01")])
     got = {(r.buyer, r["rank"], r["product"]) for r in recommendations.recommend_products(one).collect()}
