@@ -88,6 +88,24 @@ def test_files_keep_both_bounds(spark, tmp_path):
     assert all(r.within_cap for r in jobs.file_rolling_report(spark, landed, 10, 2000).collect())
 
 
+def test_bounded_files_of_one_batch_are_written_by_many_tasks(spark, tmp_path):
+    root, start = str(tmp_path), "make_date(2018, 8, 1 + int(id % 3))"
+    lines = spark.range(0, 20_000, 1, 1).selectExpr(
+        "id AS seq", "timestamp_ntz '2018-08-03' AS received_at", "repeat('x', int(id % 50)) AS line",
+        f"year({start}) AS year", f"month({start}) AS month", f"day({start}) AS day",
+    )
+    versions.publish(spark, root, ingest.write_days(lines, root, 100, 3000))
+    landed = jobs.landed_lines(spark, root)
+    assert landed.select("seq").distinct().count() == landed.count() == 20_000
+    files = landed.groupBy(F.element_at(F.split("_metadata.file_path", "/"), -1).alias("name"), "roll", "day").agg(
+        F.count("*").alias("rows"), F.sum(F.octet_length("line") + 1).alias("bytes")
+    ).collect()
+    assert all(f["rows"] <= 100 and f["bytes"] <= 3000 for f in files)
+    assert len({f["name"].split("-")[1] for f in files}) > 1
+    # Files are full but for the last one of each task and day.
+    assert len(files) < 20_000 / 100 * 1.7
+
+
 def test_batches_are_bounded_by_bytes(spark, tiny, tmp_path):
     source, landed = f"{tmp_path}/event_lines.parquet", str(tmp_path / "landed")
     tables.event_lines(spark, tiny).repartition(6).write.parquet(source)
