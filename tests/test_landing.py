@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import compare
 from basketflow import jobs
+from basketflow.plans import maintenance
 from basketflow.sinks.files import write_event_csv, write_event_csv_days
 from basketflow.sources import landing, tables, versions
 from basketflow.streaming import ingest
@@ -49,6 +50,17 @@ def test_compaction_keeps_lines_and_merges_files(spark, tiny, area):
     assert _files(spark, landed) == files
 
 
+def test_compaction_counts_the_small_files_once(spark, area, monkeypatch):
+    landed, _ = area
+    before = maintenance.day_file_stats(jobs.landed_lines(spark, landed)).select(*maintenance.DAY, "rows", "files").collect()
+    scans, count = [], maintenance.day_file_stats
+    monkeypatch.setattr(maintenance, "day_file_stats", lambda rows: scans.append(rows) or count(rows))
+    got = jobs.compact_day_files(spark, landed).collect()
+    # Once before and once after the change.
+    assert len(scans) == 2
+    assert sorted((r.year, r.month, r.day, r.rows, r.files_before) for r in got) == sorted(map(tuple, before))
+
+
 @pytest.mark.parametrize("damage", ["missing", "half", "extra"])
 def test_day_is_rebuilt_where_the_stream_landed_it(spark, tiny, area, damage):
     landed, rejects = area
