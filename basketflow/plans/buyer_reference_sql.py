@@ -36,7 +36,7 @@ l AS (
 ),
 s AS (
   SELECT *, sum(CASE WHEN pdate - previous < INTERVAL 30 MINUTE THEN 0 ELSE 1 END)
-    OVER (PARTITION BY ip_n ORDER BY pdate ROWS UNBOUNDED PRECEDING) AS session
+    OVER (PARTITION BY ip_n ORDER BY pdate) AS session
   FROM l
 )
 SELECT buyer, min(pdate) AS session_start, max(pdate) AS session_end, count(*) AS purchases,
