versioned_landing: tidy only the days that an installment changed

Symptom: after each installment, the job went through the whole landing area twice, once to find the newest day and once to count files, and parsed every raw line to rebuild one day. The work per installment grew with the age of the area.
Evidence: for 90,900 lines in 9 installments it read 2,230,520 rows, with 58 aggregates and 38 exchanges in its plans.
Fix: the newest day is found from folder names and only that day is opened; compaction leaves days in a single file uncounted; a rebuild parses only lines that contain the day's text.
Effect: at 1 GB of input CPU 1395 -> 954 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5799 -> 3713 s, shuffle 10.68 -> 10.68 GB, spill 0.00 -> 0.00 GB, read 32.59 -> 32.59 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1377 -> 962 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,6 +9,8 @@ rolling over, and no session time zone is involved.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,11 @@ def with_day_first_time(df: DataFrame, text: str, out: str) -> DataFrame:
     return staged.withColumn(out, F.explode(F.array(ts))).drop("_time_parts")
 
 
+def day_first_text(day: date) -> str:
+    """How every day-first text of a time on ``day`` begins."""
+    return f"{day.year:04d}-{day.day:02d}-{day.month:02d} "
+
+
 def dateval_text(ts: Column | str) -> Column:
     """Unpadded ``year-month-day`` partition text of a timestamp, e.g. 2018-8-3."""
     t = F.col(ts) if isinstance(ts, str) else ts

@@ -387,7 +387,7 @@ def land_and_tidy(spark: SparkSession, source_dir: str, landing: str, quarantine
     """Land what ``source_dir`` holds now, rebuild the newest landed day from the
     raw lines there, compact all days, and keep that state as version ``label``."""
     ingest_installment(spark, source_dir, landing, quarantine)
-    newest = landed_lines(spark, landing).agg(F.max(F.make_date("year", "month", "day"))).first()[0]
+    newest = maintenance.newest_day(landed_lines(spark, landing), versions.latest(spark, landing).folders)
     if newest:
         maintenance.rebuild_day(spark, tables.event_lines(spark, source_dir), landing, newest)
         maintenance.compact_days(spark, landing)

@@ -162,6 +162,12 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     )
 
 
+def count_files_below(spark: SparkSession, path: str) -> int:
+    """Number of files in ``path`` and its sub-folders, as the file system knows it."""
+    p, fs = _hadoop_path(spark, path)
+    return fs.getContentSummary(p).getFileCount()
+
+
 # Files read by one micro-batch at most, unless a caller asks otherwise: a
 # backlog of any size is worked through in bounded batches (about 128 GB of
 # Parquet per batch at the usual file size).

@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketflow.sources.tables import create_file, find_dirs, list_files, read_file
+from basketflow.sources.tables import count_files_below, create_file, find_dirs, list_files, read_file
 
 # For areas of very many small files on a local or mounted disk: no second file of
 # checksums beside each, which takes longer to create than the data.  Parquet pages
@@ -117,6 +117,11 @@ def read(spark: SparkSession, root: str, schema: str, folders: Iterable[str] | N
     return reader.parquet(*[f"{root}/files/{folder}" for folder in folders])
 
 
+def count_files(spark: SparkSession, root: str, folder: str) -> int:
+    """Number of files in a folder that a version lists; no file is opened."""
+    return count_files_below(spark, f"{root}/files/{folder}")
+
+
 def has_batch(spark: SparkSession, root: str, batch: tuple[str, int]) -> bool:
     """Whether the current version holds a stream's batch: the stream's
     checkpoint folder and the batch's number."""

@@ -142,6 +142,39 @@ def test_every_state_stays_readable(spark, tmp_path):
     assert got == {("2018-08-01", 1): (1, first), **{(f"2018-08-0{v}", d): n for v in (2, 3) for d, n in later.items()}}
 
 
+def test_tidying_opens_no_file_of_an_unchanged_day(spark, tmp_path):
+    # Made-up lines of three days, one day per installment.
+    source, landed = tmp_path / "source", str(tmp_path / "landed")
+    for day in (1, 2, 3):
+        rows = spark.createDataFrame([(day, None, f"a,1,2018-0{day}-08 00:00:00")], LINES)
+        rows.coalesce(1).write.mode("append").parquet(str(source / "event_lines.parquet"))
+        jobs.land_and_tidy(spark, str(source), landed, str(tmp_path / "rejects"), f"2018-08-0{day}")
+        if day == 1:
+            # Whoever opens this file from now on fails.
+            (folder,) = versions.latest(spark, landed).folders
+            (file,) = (tmp_path / "landed/files" / folder).glob("*/*.parquet")
+            file.write_bytes(b"damaged for the test")
+    assert [f[-5:] for f in sorted(versions.latest(spark, landed).folders, key=lambda f: f[-1])] == ["day=1", "day=2", "day=3"]
+
+
+def test_newest_day_is_one_with_lines(spark, area):
+    landed, _ = area
+    folders = versions.latest(spark, landed).folders
+    lines, last = jobs.landed_lines(spark, landed), max(r[0] for r in _landed(spark, landed).select(F.make_date("year", "month", "day")).collect())
+    assert maintenance.newest_day(lines, folders) == last
+    later = f"commit=x/year={last.year + 1}/month=1/day=1"
+    assert maintenance.newest_day(lines, [*folders, later]) == last
+    assert maintenance.newest_day(lines, []) is None
+
+
+def test_rebuilt_day_holds_dates_with_blanks_around_them(spark, tmp_path):
+    # Made-up lines: the date has blanks at its edges, or is another day's.
+    lines = ["a,1, \t2018-03-08 10:00:00 ,c", " b,1,2018-03-08 23:59:59.5\r", "c,1,2018-08-03 00:00:00", "2018-03-08 ,1,2018-04-08 00:00:00", ""]
+    raw = spark.createDataFrame([(i, None, line) for i, line in enumerate([*lines, None])], LINES)
+    maintenance.rebuild_day(spark, raw, str(tmp_path), date(2018, 8, 3))
+    assert sorted(r.line for r in _landed(spark, str(tmp_path)).collect()) == sorted(lines[:2])
+
+
 def test_change_of_replaced_folders_is_refused(spark, area):
     landed, _ = area
     old = versions.latest(spark, landed).folders[:1]
