buyer_sessions: add up each buyer's half hours before ordering them

Symptom: the purchases were shuffled three times: by moment, by buyer and hour, and by buyer. Each shuffle carried nearly as many rows as the table has.
Evidence: for 3,232,000 purchases (0.06 GB) the job wrote and read 185 MB of shuffle, with 3 exchanges and 4 window steps in its plans, and took 347 JVM CPU seconds a GB.
Fix: purchases within one slot as long as the gap always share a session, so one aggregate per buyer and slot takes the place of the first two steps. Its sums are then joined into sessions as before. The busiest buyer has one row per slot, however much they buy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 491 s, shuffle 1.82 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 2624 -> 2026 s, shuffle 10.97 -> 7.78 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 940 -> 671 MB; with hot keys, at 1 GB of input CPU 595 -> 443 s, shuffle 1.60 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -11,9 +11,6 @@ from basketflow.functions.ipv4 import ipv4_text, with_ipv4_number
 from basketflow.functions.money import from_cents, to_cents
 from basketflow.session import stored
 
-# Length of the time blocks that sessions are first found in.
-SESSION_BLOCK_HOURS = 1
-
 # Theta sketch size of 2^14 entries: the estimated overlap of two sets is off by
 # about one percent of their union.
 OVERLAP_LG_K = 14
@@ -43,18 +40,19 @@ def buyer_sessions(purchases: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Runs of purchases by one address with less than ``gap_seconds`` between
     them: first and last time, purchases and spend.
 
-    Runs are found within blocks of an hour and then stitched over the blocks'
-    edges.  Of the busiest buyer a task thus sees one hour of purchases, and
-    later only one row per run and hour.
+    Purchases in one slot of time as long as the gap are always less than the gap
+    apart, so each buyer's slots are added up first and only their sums are put in
+    order.  The busiest buyer thus has one row per slot, however much they buy.
     """
     rows = _with_buyer(purchases.select("ip", "pdate", "price")).where(F.col("pdate").isNotNull())
-    moments = rows.groupBy("buyer", F.col("pdate").alias("start")).agg(
-        F.count(F.lit(1)).alias("purchases"), F.sum(to_cents("price")).alias("cents")
+    slot = F.window("pdate", f"{max(gap_seconds * 1_000_000, 1)} microseconds")["start"]
+    slots = rows.withColumn("_slot", slot).groupBy("buyer", "_slot").agg(
+        F.min("pdate").alias("start"),
+        F.max("pdate").alias("end"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum(to_cents("price")).alias("cents"),
     )
-    hours = (F.to_date("start"), F.floor(F.hour("start") / SESSION_BLOCK_HOURS))
-    blocks = moments.withColumns({"end": F.col("start"), "_day": hours[0], "_hours": hours[1]})
-    within = _pieces(blocks, ["buyer", "_day", "_hours"], gap_seconds)
-    sessions = _pieces(within.drop("_day", "_hours", "_piece"), ["buyer"], gap_seconds)
+    sessions = _pieces(slots.drop("_slot"), ["buyer"], gap_seconds)
     return sessions.select(
         ipv4_text("buyer").alias("buyer"),
         F.col("start").alias("session_start"),

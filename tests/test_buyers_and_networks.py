@@ -2,6 +2,7 @@
 
 import ipaddress
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,26 @@ def test_empty_table_gives_empty_reports(nobody):
         assert report(nobody).count() == 0
 
 
+def test_sessions_are_put_together_from_sums_of_half_hours(spark):
+    # Made-up purchases around the edges of half hours, as seconds after 9:59:59.
+    start = datetime(2018, 8, 1, 9, 59, 59)
+    bought = [("1.2.3.4", s, 0.1) for s in (0, 0, 1, 1801, 3600, 3601, 5400, 7200, 90_000)]
+    bought += [("01.2.3.4\t", 1, None), ("1.2.3.5", 7, None), (None, 8, 1.0), ("x", 9, 1.0)]
+    rows = [(ip, start + timedelta(seconds=s), price) for ip, s, price in bought] + [("1.2.3.4", None, 1.0)]
+    got = buyers.buyer_sessions(spark.createDataFrame(rows, "ip string, pdate timestamp_ntz, price double"))
+    # One shuffle adds up the half hours, one brings them together by buyer.
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    expected = {
+        ("1.2.3.4", 0, 1, 4, 0.3), ("1.2.3.4", 1801, 5400, 4, 0.4), ("1.2.3.4", 7200, 7200, 1, 0.1),
+        ("1.2.3.4", 90_000, 90_000, 1, 0.1), ("1.2.3.5", 7, 7, 1, None),
+    }
+    second = timedelta(seconds=1)
+    assert expected == {
+        (r.buyer, (r.session_start - start) // second, (r.session_end - start) // second, r.purchases, r.spend)
+        for r in got.collect()
+    }
+
+
 def test_days_without_purchases_are_counted(spark, nobody):
     rows = spark.createDataFrame([("1.2.3.4", "2018-8-1"), ("01.2.3.4\t", "2018-8-1"), ("1.2.3.5", "2018-8-5")], "ip string, dateval string")
     got = buyers.rolling_distinct_buyers(rows, days=3).collect()
