@@ -18,6 +18,17 @@ class ChainModel:
     emission: np.ndarray
     transition: np.ndarray
 
+    def gains(self) -> np.ndarray:
+        """The most that each feature can speak for each label against the first one,
+        and below that (last row) what a word's neighbours can.
+
+        If these add up to less than nothing for every word and label of a sequence,
+        all its words have the first label.
+        """
+        changes = self.transition - self.transition[0, 0]
+        neighbours = np.maximum(changes.max(axis=0), 0) + np.maximum(changes[:, 0], 0)
+        return np.vstack([self.emission - self.emission[:, :1], neighbours])[:, 1:]
+
     def decode(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The best label of every word by Viterbi.
 

@@ -134,25 +134,55 @@ def word_shape(word: str) -> int:
     )
 
 
-def features(words: list[str], lengths: np.ndarray) -> np.ndarray:
-    """Active features (words x groups) of lines with ``lengths`` words each:
-    those of the word, and what the two words before it hint at."""
-    shapes = np.fromiter(map(word_shape, words), np.int64, len(words))
-    columns = list(np.unravel_index(shapes, _SIZES))
-    before = columns[-2] * _SIZES[-1] + columns[-1]
+def word_shapes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(word_shape, words), np.int64, len(words))
+
+
+# Where the features of each group begin.
+_OFFSETS = np.cumsum([0, *_SIZES, _CONTEXT])
+
+
+def _hints_before(shapes: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """What the word before each word hints at, and the one before that."""
+    before, hints = shapes % _CONTEXT, []
     starts = (np.cumsum(lengths) - lengths)[lengths > 0]
     for _ in range(2):
         before = np.roll(before, 1)
         before[starts] = 0
-        columns.append(before)
-    offsets = np.cumsum([0, *_SIZES, _CONTEXT])
-    return np.stack([(c + o).astype(np.int16) for c, o in zip(columns, offsets)], axis=1)
+        hints.append(before)
+    return hints
+
+
+def features(shapes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Active features (words x groups) of lines with ``lengths`` words each:
+    those of the word, and what the two words before it hint at."""
+    columns = [*np.unravel_index(shapes, _SIZES), *_hints_before(shapes, lengths)]
+    return np.stack([(c + o).astype(np.int16) for c, o in zip(columns, _OFFSETS)], axis=1)
+
+
+def label_words(shapes: np.ndarray, lengths: np.ndarray, model: ChainModel) -> np.ndarray:
+    """The model's label of every word.  Only lines with a word that may be personal
+    data are decoded; most texts have few."""
+    gains = model.gains()
+    # Texts have few different shapes.
+    known, shape_of = np.unique(shapes, return_inverse=True)
+    of_shape = sum(gains[c + o] for c, o in zip(np.unravel_index(known, _SIZES), _OFFSETS)) + gains[-1]
+    chance = of_shape[shape_of]
+    for hints, offset in zip(_hints_before(shapes, lengths), _OFFSETS[len(_SIZES) :]):
+        chance += gains[hints + offset]
+    # Below zero by more than rounding errors: surely nothing.
+    told = np.flatnonzero((chance > -1e-6).any(axis=1))
+    decoded = np.zeros(len(lengths), bool)
+    decoded[np.searchsorted(np.cumsum(lengths), told, "right")] = True
+    within, labels = np.repeat(decoded, lengths), np.zeros(len(shapes), np.int64)
+    labels[within] = model.decode(features(shapes[within], lengths[decoded]), lengths[decoded])
+    return labels
 
 
 @lru_cache(maxsize=1)
 def train_model() -> ChainModel:
     """The model of the labelled lines."""
-    rows = [(features(words, np.array([len(words)])), labels) for words, labels in labelled_lines()]
+    rows = [(features(word_shapes(words), np.array([len(words)])), labels) for words, labels in labelled_lines()]
     return train(rows, sum(_SIZES) + 2 * _CONTEXT, len(LABELS))
 
 
@@ -192,7 +222,7 @@ def _spans_of_group(texts: list[str | None], model: ChainModel) -> list[tuple[li
                 places.append((i, offset, len(line)))
             offset += len(line) + 1
     lengths = np.array(counts, np.int64)
-    labels = model.decode(features(words, lengths), lengths)
+    labels = label_words(word_shapes(words), lengths, model)
     ends = np.cumsum(lengths)
     for row in np.unique(np.searchsorted(ends, np.flatnonzero(labels), "right")):
         i, offset, size = places[row]

@@ -69,6 +69,35 @@ def test_decoder_finds_the_best_of_all_labellings():
     assert model.decode(np.zeros((0, 2), int), np.zeros(0, int)).tolist() == []
 
 
+def test_lines_without_a_chance_are_not_decoded():
+    # Made-up lines; the second one holds an invented password.
+    lines = ["the cat sat on the mat, and the mice ran away.", "password: xkcdhorse", "a", "it is: so", "call me at 555-010-9999"]
+    words = [line.split() for line in lines]
+    shapes, lengths = personal_data.word_shapes(sum(words, [])), np.array(list(map(len, words)))
+    model, decoded = personal_data.train_model(), []
+
+    class Watched(ChainModel):
+        def decode(self, words, lengths):
+            decoded.extend(lengths)
+            return super().decode(words, lengths)
+
+    got = personal_data.label_words(shapes, lengths, Watched(model.emission, model.transition))
+    assert got.tolist() == model.decode(personal_data.features(shapes, lengths), lengths).tolist()
+    assert len(words[0]) not in decoded and {2, 4} <= set(decoded)
+
+
+def test_no_chance_means_the_first_label_throughout():
+    random = np.random.default_rng(5)
+    skipped = 0
+    for _ in range(300):
+        model = ChainModel(random.normal(size=(6, 3)) + [3, 0, 0], random.normal(size=(3, 3)))
+        words, gains = random.integers(0, 6, (random.integers(1, 7), 1)), model.gains()
+        if (gains[words[:, 0]] + gains[-1] < 0).all():
+            skipped += 1
+            assert not model.decode(words, np.array([len(words)])).any()
+    assert skipped > 20
+
+
 def test_odd_words_take_no_longer_than_others():
     words = ["_" * 39, "a_" * 19, "-" * 5000, "=" * 5000, "0a" * 5000, "password" * 4 + "_", "."]
     start = time.perf_counter()
